@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haveli.operators import analyses, feeds
+from haveli.operators import analyses, approx, changes, cleaning, duplicates, feeds, geo, market, modeling, quality
 from haveli.operators.cleaning import clean_suburb_names as _clean_suburb_names
 from haveli.operators.cleaning import drop_incomplete_rows as _drop_incomplete_rows
 from haveli.sources.results import default_store
@@ -215,3 +215,187 @@ def investment_series(spark: SparkSession, source_dir: str, city_name: str | Non
 def population_share_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return feeds.population_share_labels(analyses.population_share_by_city(t.listings, t.localities))
+
+
+# Data quality.
+
+
+def orphan_listing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return quality.orphan_listing_keys(t.listings, t.localities, t.suburbs, t.builders)
+
+
+def column_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.column_quality_profile(SourceTables(spark, source_dir).listings)
+
+
+def locality_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.locality_name_collisions(SourceTables(spark, source_dir).localities)
+
+
+def suburb_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.suburb_name_collisions(SourceTables(spark, source_dir).suburbs)
+
+
+def unparsable_size_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unparsable_size_values(SourceTables(spark, source_dir).listings)
+
+
+def dedupe_listings(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Listings without re-scraped repeats, stored as the ``listings_deduped`` table."""
+    deduped = cleaning.dedupe_listings(SourceTables(spark, source_dir).listings)
+    return _stored(store, "listings_deduped", deduped)
+
+
+def latest_listing_per_property(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.latest_listing_per_property(SourceTables(spark, source_dir).listings)
+
+
+# Market overviews.
+
+
+def city_market_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.city_market_summary(t.listings, t.localities)
+
+
+def locality_market_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.locality_market_summary(t.listings, t.localities)
+
+
+def classify_localities_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.classify_localities_by_id(t.listings, t.localities)
+
+
+def investment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.investment_rollup(t.listings, t.localities)
+
+
+def top_localities_by_investment(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.top_localities_by_investment(t.listings, t.localities, n)
+
+
+def furnishing_price_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.furnishing_price_pivot(t.listings, t.localities)
+
+
+def unit_price_percentile_in_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.unit_price_percentile_in_city(t.listings, t.localities)
+
+
+def monthly_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.monthly_price_index(t.listings, t.localities)
+
+
+def weekly_rolling_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.weekly_rolling_price_index(t.listings, t.localities)
+
+
+def price_change_on_completion_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.price_change_on_completion_summary(analyses.completion_price_hikes(t.listings, t.localities))
+
+
+def builder_city_presence(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.builder_city_presence(t.listings, t.builders, t.localities)
+
+
+# Maps.
+
+
+def locality_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.locality_centroids(SourceTables(spark, source_dir).listings)
+
+
+def listing_geo_outliers(spark: SparkSession, source_dir: str, limit_km: float = 25.0) -> DataFrame:
+    return geo.listing_geo_outliers(SourceTables(spark, source_dir).listings, limit_km)
+
+
+def geo_grid_demand_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.geo_grid_demand_heatmap(SourceTables(spark, source_dir).listings)
+
+
+def map_point_clusters(spark: SparkSession, source_dir: str, k: int = 12) -> DataFrame:
+    return geo.map_point_clusters(SourceTables(spark, source_dir).listings, k)
+
+
+# The change feed.
+
+
+def merge_listing_changes(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Apply the whole feed to the stored state table ``listing_state`` and return the current rows.
+
+    The stored table keeps tombstones; it is replaced whole, and because
+    the merge is idempotent a rerun after a stop gives the same table.
+    """
+    store = store if store is not None else default_store(spark)
+    state = changes.merge_into_state(None, SourceTables(spark, source_dir).listing_changes)
+    store.write("listing_state", state)
+    return changes.current_listings(store.read("listing_state"))
+
+
+def listing_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.listing_price_history(SourceTables(spark, source_dir).listing_changes)
+
+
+def price_drop_alerts(spark: SparkSession, source_dir: str, drop_pct: float = 10.0) -> DataFrame:
+    history = changes.listing_price_history(SourceTables(spark, source_dir).listing_changes)
+    return changes.price_drop_alerts(history, drop_pct)
+
+
+def listing_state_history(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    history = changes.listing_state_history(SourceTables(spark, source_dir).listing_changes)
+    return _stored(store, "listing_state_history", history)
+
+
+def change_feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.change_feed_lateness(SourceTables(spark, source_dir).listing_changes)
+
+
+# Estimates, robust statistics and samples.
+
+
+def approx_distinct_properties_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return approx.approx_distinct_properties_by_city(t.listings, t.localities)
+
+
+def approx_unit_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return approx.approx_unit_price_quantiles(t.listings, t.localities)
+
+
+def approx_top_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_localities(SourceTables(spark, source_dir).listings)
+
+
+def price_outlier_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return approx.price_outlier_scores(t.listings, t.localities)
+
+
+def stratified_listing_sample(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return approx.stratified_listing_sample(t.listings, t.localities, seed=seed)
+
+
+def duplicate_property_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return duplicates.duplicate_property_groups(SourceTables(spark, source_dir).listings)
+
+
+def near_duplicate_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return duplicates.near_duplicate_listings(SourceTables(spark, source_dir).listings)
+
+
+def unit_price_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return modeling.unit_price_regression(t.listings, t.localities)

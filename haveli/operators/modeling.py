@@ -13,6 +13,8 @@ from haveli.functions import area_from_size, first_digits
 
 CATEGORICAL = ["property_type", "property_status", "is_furnished"]
 NUMERIC = ["bhk", "area", "latitude", "longitude", "distance_from_airport", "distance_from_railway"]
+# Stand-in for a missing numeric feature; the trees split it off like any value.
+MISSING = -999.0
 # Group keys whose mean log unit price on the training rows becomes a feature.
 ENCODED_GROUPS = [["locality_id"], ["locality_id", "property_type"], ["city_name", "property_type"], ["builder_id"]]
 
@@ -54,8 +56,8 @@ def fit_predict_unit_price(
 
     Features: smoothed target encodings of locality, locality and type,
     city and type, and builder; one-hot type, status and furnishing;
-    bedrooms, area, coordinates and transport distances. Price is never a
-    feature. The model predicts log unit price; the returned
+    bedrooms, area, coordinates and transport distances (missing ones as
+    ``MISSING``). Price is never a feature. The model predicts log unit price; the returned
     ``predicted_unit_price`` is its exponent, so always positive.
     """
     from pyspark.ml import Pipeline
@@ -68,6 +70,8 @@ def fit_predict_unit_price(
         "label", F.log(F.col("price_per_unit_area").cast("double"))
     )
     test_x = _encode(test, overall, encodings)
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING)) for c in NUMERIC}
+    train_x, test_x = train_x.withColumns(filled), test_x.withColumns(filled)
     stages = []
     for c in CATEGORICAL:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc"))

@@ -399,3 +399,14 @@ def near_duplicate_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 def unit_price_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return modeling.unit_price_regression(t.listings, t.localities)
+
+
+PREVIEW_SQL = f"{analyses.BUILDER_PROFILES_SQL} LIMIT 20"
+
+TOP_BARGAIN_LIMITS_SQL = f"""
+WITH b AS ({analyses.BARGAIN_LIMITS_SQL})
+SELECT * FROM b
+ORDER BY maximum_bargain_limit DESC NULLS LAST, property_id NULLS FIRST, city_name NULLS FIRST,
+         property_type NULLS FIRST, number_of_bhk NULLS FIRST, price NULLS FIRST
+LIMIT 20
+"""

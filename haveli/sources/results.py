@@ -57,17 +57,19 @@ def read_result(store, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
+    """The cluster's shared folder for intermediate tables.
 
-    Falls back to the checkpoint folder set on the SparkContext. Raises if
-    neither is set, rather than guessing a machine-local folder.
+    ``spark.checkpoint.dir`` if set, else the checkpoint folder set on the
+    SparkContext, else a folder under the session's warehouse folder,
+    which a cluster configures on shared storage. Never a machine-local
+    temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         base = jdir.get() if jdir.isDefined() else None
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = spark.conf.get("spark.sql.warehouse.dir") + "/_haveli_work"
     return base.rstrip("/")
 
 

@@ -105,13 +105,18 @@ def word_sets(listings: DataFrame, min_words: int = 5) -> DataFrame:
     ).withColumn("set_id", F.xxhash64("locality_id", "words"))
 
 
+def _seeded_hash(seed: int):
+    """One member of the hash family: xxhash64 of a word hash under ``seed``."""
+    return lambda h: F.xxhash64(F.lit(seed), h)
+
+
 def _minhash_bands(sets: DataFrame, bands: int, rows_per_band: int, seed: int) -> DataFrame:
     """(locality_id, band, bucket, set_id) rows from a MinHash signature per word set."""
     hashed = sets.withColumn("_h", F.transform("words", lambda w: F.xxhash64(w)))
     band_cols = []
     for b in range(bands):
         mins = [
-            F.array_min(F.transform("_h", lambda h, s=seed + b * rows_per_band + r: F.xxhash64(F.lit(s), h)))
+            F.array_min(F.transform("_h", _seeded_hash(seed + b * rows_per_band + r)))
             for r in range(rows_per_band)
         ]
         band_cols.append(F.struct(F.lit(b).alias("band"), F.xxhash64(*mins).alias("bucket")))
@@ -165,7 +170,7 @@ def near_duplicate_listings(
 NEAR_DUPLICATE_LISTINGS_SQL = """
 WITH w AS (
   SELECT property_id, locality_id,
-         list_distinct(list_filter(regexp_split_to_array(lower(description), '\\s+'), x -> x <> '')) AS words
+         list_distinct(list_filter(regexp_split_to_array(lower(description), '\\s+'), lambda x: x <> '')) AS words
   FROM listings WHERE locality_id IS NOT NULL AND description IS NOT NULL),
 s AS (SELECT * FROM w WHERE len(words) >= 5),
 p AS (SELECT a.property_id AS property_id_a, b.property_id AS property_id_b,

@@ -105,22 +105,30 @@ def word_sets(listings: DataFrame, min_words: int = 5) -> DataFrame:
     ).withColumn("set_id", F.xxhash64("locality_id", "words"))
 
 
-def _seeded_hash(seed: int):
-    """One member of the hash family: xxhash64 of a word hash under ``seed``."""
-    return lambda h: F.xxhash64(F.lit(seed), h)
-
-
 def _minhash_bands(sets: DataFrame, bands: int, rows_per_band: int, seed: int) -> DataFrame:
-    """(locality_id, band, bucket, set_id) rows from a MinHash signature per word set."""
-    hashed = sets.withColumn("_h", F.transform("words", lambda w: F.xxhash64(w)))
-    band_cols = []
-    for b in range(bands):
-        mins = [
-            F.array_min(F.transform("_h", _seeded_hash(seed + b * rows_per_band + r)))
-            for r in range(rows_per_band)
-        ]
-        band_cols.append(F.struct(F.lit(b).alias("band"), F.xxhash64(*mins).alias("bucket")))
-    return hashed.select("locality_id", "set_id", F.explode(F.array(*band_cols)).alias("b")).select(
+    """(locality_id, band, bucket, set_id) rows from a MinHash signature per word set.
+
+    Words are exploded to rows and each of the ``bands × rows_per_band``
+    hash functions is a grouped ``min`` over a seeded xxhash64 of the word
+    hash. These aggregates are code-generated and combined map-side (the
+    words of a set sit in one partition), unlike per-element lambdas over
+    arrays.
+    """
+    words = sets.select("locality_id", "set_id", F.explode("words").alias("_w")).select(
+        "locality_id", "set_id", F.xxhash64("_w").alias("_h")
+    )
+    n = bands * rows_per_band
+    mins = words.groupBy("locality_id", "set_id").agg(
+        *[F.min(F.xxhash64(F.lit(seed + i), F.col("_h"))).alias(f"_m{i}") for i in range(n)]
+    )
+    band_cols = [
+        F.struct(
+            F.lit(b).alias("band"),
+            F.xxhash64(*[F.col(f"_m{b * rows_per_band + r}") for r in range(rows_per_band)]).alias("bucket"),
+        )
+        for b in range(bands)
+    ]
+    return mins.select("locality_id", "set_id", F.explode(F.array(*band_cols)).alias("b")).select(
         "locality_id", "set_id", "b.band", "b.bucket"
     )
 

@@ -345,3 +345,48 @@ SELECT b.builder_id, b.builder_name, count(*) AS listing_rows, count(DISTINCT c.
 FROM listings l JOIN builders b ON l.builder_id = b.builder_id JOIN localities c ON l.locality_id = c.locality_id
 GROUP BY b.builder_id, b.builder_name
 """
+
+
+def property_type_mix_by_city(listings: DataFrame, localities: DataFrame) -> DataFrame:
+    """Listing rows per city and property type, with each type's share of the city in percent.
+
+    The city total is a window over the aggregated rows (one per type),
+    not over the listings.
+    """
+    joined = _with_city(listings, localities, "property_type")
+    counts = joined.groupBy("city_name", "property_type").agg(F.count(F.lit(1)).alias("listing_rows"))
+    total = F.sum("listing_rows").over(Window.partitionBy("city_name"))
+    return counts.withColumn("share_pct", F.try_divide(F.col("listing_rows") * F.lit(100), total).cast("double"))
+
+
+PROPERTY_TYPE_MIX_BY_CITY_SQL = """
+WITH c AS (SELECT c.city_name, l.property_type, count(*) AS listing_rows
+           FROM listings l JOIN localities c ON l.locality_id = c.locality_id GROUP BY 1, 2)
+SELECT city_name, property_type, listing_rows,
+       CAST(listing_rows * 100 AS DOUBLE) / sum(listing_rows) OVER (PARTITION BY city_name) AS share_pct
+FROM c
+"""
+
+
+def furnishing_premium_by_city(pivot: DataFrame) -> DataFrame:
+    """How much more furnished listings ask than unfurnished ones, per city and bedroom label.
+
+    premium_pct = (furnished mean − unfurnished mean) ÷ unfurnished mean ×
+    100, from :func:`furnishing_price_pivot`; NULL when either mean is
+    missing or the unfurnished mean is zero.
+    """
+    return pivot.select(
+        "city_name",
+        "number_of_bhk",
+        "furnished_avg_price",
+        "unfurnished_avg_price",
+        percent_change("furnished_avg_price", "unfurnished_avg_price").alias("premium_pct"),
+    )
+
+
+FURNISHING_PREMIUM_BY_CITY_SQL = f"""
+WITH p AS ({FURNISHING_PRICE_PIVOT_SQL})
+SELECT city_name, number_of_bhk, furnished_avg_price, unfurnished_avg_price,
+       (furnished_avg_price - unfurnished_avg_price) / NULLIF(unfurnished_avg_price, 0) * 100 AS premium_pct
+FROM p
+"""

@@ -410,3 +410,13 @@ ORDER BY maximum_bargain_limit DESC NULLS LAST, property_id NULLS FIRST, city_na
          property_type NULLS FIRST, number_of_bhk NULLS FIRST, price NULLS FIRST
 LIMIT 20
 """
+
+
+def property_type_mix_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.property_type_mix_by_city(t.listings, t.localities)
+
+
+def furnishing_premium_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.furnishing_premium_by_city(market.furnishing_price_pivot(t.listings, t.localities))

@@ -74,6 +74,39 @@ FROM r WHERE rn = 1 AND op <> 'delete'
 """
 
 
+# Width of the time buckets that split a property's history across tasks.
+HISTORY_BUCKET_MICROS = 3_600_000_000
+
+
+def with_neighbour(df: DataFrame, value: str, out: str, forward: bool, bucket_micros: int = HISTORY_BUCKET_MICROS) -> DataFrame:
+    """Add ``out``: ``value`` of the property's previous (or, if ``forward``, next) change.
+
+    Changes are ordered per ``property_id`` by (``changed_at``,
+    ``change_id``). A plain window would send all of a property's changes
+    to one task. Here the history is cut into time buckets: a window over
+    (property, bucket) gives the neighbour inside each bucket, and a
+    bucket's edge row takes it from the nearest non-empty bucket before
+    (or after) it, found with a window over one summary row per (property,
+    bucket). A busy property is spread over its buckets, and the
+    top-level window sees at most one row per bucket of history.
+    """
+    order = F.struct("changed_at", "change_id")
+    d = df.withColumn("_bucket", F.floor(F.unix_micros("changed_at") / F.lit(bucket_micros)))
+    inside = Window.partitionBy("property_id", "_bucket").orderBy("changed_at", "change_id")
+    step = F.lead if forward else F.lag
+    d = d.withColumn("_inner", step(value).over(inside)).withColumn("_edge", step("change_id").over(inside).isNull())
+    pick = F.min_by if forward else F.max_by
+    edges = d.groupBy("property_id", "_bucket").agg(pick(F.col(value), order).alias("_edge_value"))
+    across = Window.partitionBy("property_id").orderBy("_bucket")
+    edges = edges.select(
+        "property_id", "_bucket", step("_edge_value").over(across).alias("_outer")
+    )
+    joined = d.join(edges, ["property_id", "_bucket"], "left")
+    return joined.withColumn(out, F.when(F.col("_edge"), F.col("_outer")).otherwise(F.col("_inner"))).drop(
+        "_bucket", "_inner", "_edge", "_outer"
+    )
+
+
 def listing_price_history(changes: DataFrame) -> DataFrame:
     """Every price-setting change with the property's previous price and the percent change.
 
@@ -81,10 +114,10 @@ def listing_price_history(changes: DataFrame) -> DataFrame:
     history.
     """
     priced = distinct_changes(changes).where((F.col("op") != "delete") & F.col("price").isNotNull())
-    w = Window.partitionBy("property_id").orderBy("changed_at", "change_id")
-    return priced.select(
-        "property_id", "change_id", "changed_at", "price", F.lag("price").over(w).alias("prev_price")
-    ).withColumn("pct_change", percent_change("price", "prev_price").cast("double"))
+    priced = priced.select("property_id", "change_id", "changed_at", "price")
+    return with_neighbour(priced, "price", "prev_price", forward=False).withColumn(
+        "pct_change", percent_change("price", "prev_price").cast("double")
+    ).select("property_id", "change_id", "changed_at", "price", "prev_price", "pct_change")
 
 
 LISTING_PRICE_HISTORY_SQL = """
@@ -110,14 +143,13 @@ def listing_state_history(changes: DataFrame) -> DataFrame:
     (NULL for the latest); ``is_deleted`` marks deletes, whose values are
     NULL. The open rows that are not deletes equal the current state.
     """
-    d = distinct_changes(changes)
-    w = Window.partitionBy("property_id").orderBy("changed_at", "change_id")
+    d = with_neighbour(distinct_changes(changes), "changed_at", "valid_to", forward=True)
     is_delete = F.col("op") == "delete"
     return d.select(
         "property_id",
         "change_id",
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(w).alias("valid_to"),
+        "valid_to",
         is_delete.alias("is_deleted"),
         *[F.when(~is_delete, F.col(c)).alias(c) for c in STATE_VALUES],
     )

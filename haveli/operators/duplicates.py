@@ -86,12 +86,13 @@ def duplicate_property_groups(listings: DataFrame, work_dir: str | None = None)
     )
 
 
-def word_sets(listings: DataFrame, min_words: int = 5) -> DataFrame:
-    """Distinct lower-cased words of each description with a locality.
+def word_set_members(listings: DataFrame, min_words: int = 5) -> DataFrame:
+    """(property_id, locality_id, set_id, words): each property's distinct description word sets.
 
-    Rows with fewer than ``min_words`` distinct words are left out.
-    Identical (locality, word set) rows collapse to one entry listing
-    their property ids, so copies are compared once.
+    A word set is the distinct lower-cased words of a description split
+    on white space; sets with fewer than ``min_words`` words and rows
+    without a locality are left out. ``set_id`` identifies a word set
+    within a locality, so copies of one text share it.
     """
     words = F.array_distinct(
         F.filter(F.split(F.lower(F.col("description")), r"\s+"), lambda w: w != "")
@@ -99,10 +100,8 @@ def word_sets(listings: DataFrame, min_words: int = 5) -> DataFrame:
     rows = listings.where(F.col("locality_id").isNotNull() & F.col("description").isNotNull()).select(
         "property_id", "locality_id", F.array_sort(words).alias("words")
     )
-    rows = rows.where(F.size("words") >= min_words)
-    return rows.groupBy("locality_id", "words").agg(
-        F.array_sort(F.collect_set("property_id")).alias("ids")
-    ).withColumn("set_id", F.xxhash64("locality_id", "words"))
+    rows = rows.where(F.size("words") >= min_words).distinct()
+    return rows.withColumn("set_id", F.xxhash64("locality_id", "words"))
 
 
 def _minhash_bands(sets: DataFrame, bands: int, rows_per_band: int, seed: int) -> DataFrame:
@@ -149,27 +148,35 @@ def near_duplicate_listings(
     0.999. Every candidate is checked with the exact Jaccard similarity,
     so every returned pair qualifies and reports its exact value (the
     largest over the two properties' rows). Properties sharing an
-    identical word set are paired directly at similarity 1.
+    identical word set are paired directly at similarity 1. Set members
+    are kept as rows and joined, never gathered into one array, so a text
+    copied by very many properties is not collected in one task.
     """
-    sets = word_sets(listings, min_words)
+    members = word_set_members(listings, min_words)
+    sets = members.select("locality_id", "set_id", "words").dropDuplicates(["set_id"])
+    owners = members.select("set_id", "property_id").distinct()
     buckets = _minhash_bands(sets, bands, rows_per_band, seed)
     a = buckets.select("locality_id", "band", "bucket", F.col("set_id").alias("set_a"))
     b = buckets.select("locality_id", "band", "bucket", F.col("set_id").alias("set_b"))
     cand = a.join(b, ["locality_id", "band", "bucket"]).where(F.col("set_a") < F.col("set_b"))
     cand = cand.select("set_a", "set_b").distinct()
-    sa = sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"), F.col("ids").alias("ida"))
-    sb = sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"), F.col("ids").alias("idb"))
-    scored = cand.join(sa, "set_a").join(sb, "set_b")
+    sa = sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"))
+    sb = sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))
-    jac = inter / (F.size("wa") + F.size("wb") - inter)
-    similar = scored.select(jac.cast("double").alias("jaccard"), "ida", "idb").where(F.col("jaccard") >= threshold)
-    cross = similar.select(
-        F.explode("ida").alias("x"), "idb", "jaccard"
-    ).select("x", F.explode("idb").alias("y"), "jaccard")
-    same = sets.where(F.size("ids") >= 2).select(F.explode("ids").alias("x"), "ids").select(
-        "x", F.explode("ids").alias("y"), F.lit(1.0).alias("jaccard")
+    jac = (inter / (F.size("wa") + F.size("wb") - inter)).cast("double")
+    similar = (
+        cand.join(sa, "set_a")
+        .join(sb, "set_b")
+        .select("set_a", "set_b", jac.alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
     )
-    pairs = cross.unionByName(same).where(F.col("x") != F.col("y")).select(
+    owner_a = owners.select(F.col("set_id").alias("set_a"), F.col("property_id").alias("x"))
+    owner_b = owners.select(F.col("set_id").alias("set_b"), F.col("property_id").alias("y"))
+    across = similar.join(owner_a, "set_a").join(owner_b, "set_b").select("x", "y", "jaccard")
+    same_a = owners.select("set_id", F.col("property_id").alias("x"))
+    same_b = owners.select("set_id", F.col("property_id").alias("y"))
+    within = same_a.join(same_b, "set_id").where(F.col("x") < F.col("y")).select("x", "y", F.lit(1.0).alias("jaccard"))
+    pairs = across.unionByName(within).where(F.col("x") != F.col("y")).select(
         F.least("x", "y").alias("property_id_a"), F.greatest("x", "y").alias("property_id_b"), "jaccard"
     )
     return pairs.groupBy("property_id_a", "property_id_b").agg(F.max("jaccard").alias("jaccard"))

@@ -273,3 +273,25 @@ def test_stored_tables_round_trip(spark, scratch_dir):
     store.write("t", first)
     store.write("t", first.where(F.col("id") < 3))
     assert values(store.read("t"), "id", "v") == [(1, "a"), (2, None)]
+
+
+def test_bucketed_neighbours_equal_a_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rng = random.Random(5)
+    rows = []
+    for cid in range(1, 400):
+        pid = 1 if cid % 4 else 2
+        at = T0 + dt.timedelta(minutes=rng.choice([0, 0, 5, 61, 62, 200, 1000, 3000]) + rng.randint(0, 30))
+        rows.append((cid, pid, "upsert", rng.randint(1, 9), None, None, None, at, at))
+    feed = spark.createDataFrame(rows, LISTING_CHANGES)
+    order = Window.partitionBy("property_id").orderBy("changed_at", "change_id")
+    expected = feed.select(
+        "change_id", F.lag("price").over(order).alias("prev"), F.lead("changed_at").over(order).alias("next")
+    )
+    back = changes.with_neighbour(feed, "price", "prev", forward=False, bucket_micros=3_600_000_000)
+    fwd = changes.with_neighbour(feed, "changed_at", "next", forward=True, bucket_micros=3_600_000_000)
+    got = back.select("change_id", "prev").join(fwd.select("change_id", "next"), "change_id")
+    assert values(got, "change_id", "prev", "next") == values(expected, "change_id", "prev", "next")

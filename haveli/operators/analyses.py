@@ -1,7 +1,9 @@
 """The market analyses over listings and their dimensions.
 
-Each function takes DataFrames and returns one lazy DataFrame; nothing
-here collects, prints or writes. Joins to dimensions are inner
+Each function takes DataFrames and returns a DataFrame; nothing here
+collects or prints. All are lazy except ``bargain_limits``, which first
+writes its small per-peer-group minima to the shared folder (see
+:mod:`haveli.operators.joins`). Joins to dimensions are inner
 equi-joins, so a listing with a NULL or unknown key drops out. The join
 strategy is left to Spark: dimensions whose size is known to be below
 ``spark.sql.autoBroadcastJoinThreshold`` are broadcast, others are
@@ -33,6 +35,7 @@ from haveli.operators.cleaning import (
     complete_rows_sql,
     drop_incomplete_rows,
 )
+from haveli.operators.joins import join_aggregate
 from haveli.schemas import LISTINGS, LOCALITIES
 
 # Estimated residents per bedroom of a listing.
@@ -286,8 +289,9 @@ def bargain_limits(listings: DataFrame, localities: DataFrame, builders: DataFra
 
     The peer minimum is a grouped aggregate joined back on the peer key
     rather than a window: partial aggregation makes a huge peer group cost
-    one row per partition, and the aggregated side is small enough for
-    Spark to broadcast when its size allows.
+    one row per partition. The minima are written out first, so Spark
+    sees their real size and broadcasts them when small; the listing rows
+    are then never shuffled on the few, skewed peer keys.
     """
     joined = (
         listings.select("property_id", "locality_id", "builder_id", "property_type", "number_of_bhk", "price")
@@ -296,9 +300,7 @@ def bargain_limits(listings: DataFrame, localities: DataFrame, builders: DataFra
     )
     keys = ["city_name", "property_type", "number_of_bhk"]
     peers = joined.groupBy(*keys).agg(F.min("price").alias("peer_min"))
-    peers = peers.select(*[F.col(k).alias(f"peer_{k}") for k in keys], "peer_min")
-    on = [joined[k].eqNullSafe(peers[f"peer_{k}"]) for k in keys]
-    with_min = joined.join(peers, on, "inner")
+    with_min = join_aggregate(joined, peers, keys, purpose="peer-minimum")
     limit = F.try_divide(F.col("price") - F.col("peer_min"), F.col("price")) * F.try_divide(
         F.lit(100), F.lit(4) * (F.lit(6) - F.col("builder_rating"))
     )

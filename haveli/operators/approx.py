@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haveli.operators.joins import join_aggregate
+
 
 def _with_city(listings: DataFrame, localities: DataFrame, *cols: str) -> DataFrame:
     return listings.select("locality_id", *cols).join(
@@ -102,12 +104,6 @@ def grouped_median(df: DataFrame, keys: list[str], value: str, out: str = "media
     return picked.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out))
 
 
-def _join_on_group(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    on = [left[k].eqNullSafe(renamed[f"_g_{k}"]) for k in keys]
-    return left.join(renamed, on, "inner").drop(*[f"_g_{k}" for k in keys])
-
-
 # Scale factor that makes the median absolute deviation estimate a normal standard deviation.
 MAD_SCALE = 1.4826
 
@@ -117,16 +113,17 @@ def price_outlier_scores(listings: DataFrame, localities: DataFrame, threshold:
 
     score = (price − median) ÷ (1.4826 × MAD), NULL when MAD is 0; rows
     with |score| > ``threshold`` are returned. Both medians are exact and
-    computed by :func:`grouped_median`.
+    computed by :func:`grouped_median`, and the per-group medians are
+    written out before being joined back so that Spark can broadcast them.
     """
     keys = ["city_name", "property_type"]
     rows = _with_city(listings, localities, "property_id", "listed_at", "property_type", "price_per_unit_area").where(
         F.col("price_per_unit_area").isNotNull()
     )
     med = grouped_median(rows, keys, "price_per_unit_area", "_m")
-    with_m = _join_on_group(rows, med, keys).withColumn("_dev", F.abs(F.col("price_per_unit_area") - F.col("_m")))
+    with_m = join_aggregate(rows, med, keys, purpose="group-median").withColumn("_dev", F.abs(F.col("price_per_unit_area") - F.col("_m")))
     mad = grouped_median(with_m, keys, "_dev", "_mad")
-    scored = _join_on_group(with_m, mad, keys).withColumn(
+    scored = join_aggregate(with_m, mad, keys, purpose="group-mad").withColumn(
         "score", F.try_divide(F.col("price_per_unit_area") - F.col("_m"), F.lit(MAD_SCALE) * F.col("_mad"))
     )
     return scored.where(F.abs(F.col("score")) > threshold).select(
@@ -170,7 +167,7 @@ def stratified_listing_sample(
     u = _uniform(seed, F.col("property_id"), F.col("listed_at"))
     rows = joined.withColumn("_u", u)
     sizes = rows.groupBy("city_name").agg(F.count(F.lit(1)).alias("_city_n"))
-    rows = rows.join(sizes, "city_name")
+    rows = join_aggregate(rows, sizes, ["city_name"], purpose="city-sizes")
     small_limit = min_rows / fraction
     large = rows.where((F.col("_city_n") >= small_limit) & (F.col("_u") < fraction))
     small = rows.where(F.col("_city_n") < small_limit)

@@ -54,3 +54,9 @@ def test_scan_reads_only_needed_columns(spark):
     df = reports.bargain_limits(spark, sf_dir("sf0.001"))
     formatted = df._jdf.queryExecution().executedPlan().treeString()
     assert "description" not in formatted and "listed_at" not in formatted
+
+
+@pytest.mark.parametrize("name", ["bargain_limits", "listing_geo_outliers", "price_outlier_scores"])
+def test_small_aggregates_are_broadcast_back(spark, name):
+    plan = plan_of(getattr(reports, name)(spark, sf_dir("sf0.01")))
+    assert "SortMergeJoin" not in plan

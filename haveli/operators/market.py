@@ -19,6 +19,7 @@ from haveli.functions import (
     utc_week_start,
 )
 from haveli.operators.analyses import _AGE_BUCKET_SQL, _LOCALITY_CLASS_SQL, COMPLETION_PRICE_HIKES_SQL
+from haveli.operators.joins import join_aggregate
 
 
 def _with_city(listings: DataFrame, localities: DataFrame, *cols: str) -> DataFrame:
@@ -188,7 +189,7 @@ def unit_price_percentile_in_city(listings: DataFrame, localities: DataFrame) ->
     n = 1. Instead of a window over every row of a group (one task per
     group, however large), prices are first counted per (group, price);
     the running count runs over those distinct prices and is joined back
-    to the rows.
+    to the rows (written out first, so Spark broadcasts it when small).
     """
     joined = _with_city(listings, localities, "property_id", "property_type", "price_per_unit_area")
     keys = ["city_name", "property_type"]
@@ -202,18 +203,12 @@ def unit_price_percentile_in_city(listings: DataFrame, localities: DataFrame) ->
     )
     whole = Window.partitionBy(*keys)
     ranks = counts.select(
-        F.col("city_name").alias("_city"),
-        F.col("property_type").alias("_type"),
-        F.col("price_per_unit_area").alias("_price"),
+        *keys,
+        "price_per_unit_area",
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_below"),
         F.sum("_n").over(whole).alias("_total"),
     )
-    on = [
-        joined["city_name"] == ranks["_city"],
-        joined["property_type"].eqNullSafe(ranks["_type"]),
-        joined["price_per_unit_area"] == ranks["_price"],
-    ]
-    out = joined.join(ranks, on, "left")
+    out = join_aggregate(joined, ranks, [*keys, "price_per_unit_area"], how="left", purpose="price-ranks")
     pct = F.when(F.col("_total") == 1, F.lit(0.0)).otherwise(F.try_divide(F.col("_below"), F.col("_total") - 1))
     return out.select(
         "property_id", "city_name", "property_type", "price_per_unit_area",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haveli.functions import area_from_size, first_digits
+from haveli.operators.joins import materialize
 
 CATEGORICAL = ["property_type", "property_status", "is_furnished"]
 NUMERIC = ["bhk", "area", "latitude", "longitude", "distance_from_airport", "distance_from_railway"]
@@ -28,7 +29,11 @@ def prediction_rows(listings: DataFrame, localities: DataFrame) -> DataFrame:
 
 
 def _target_encodings(train: DataFrame, smoothing: float = 5.0):
-    """Smoothed mean of log unit price per group, shrunk toward the global mean."""
+    """Smoothed mean of log unit price per group, shrunk toward the global mean.
+
+    Each encoding is written out once: it is joined to both the training
+    and the test rows, and its real size lets Spark broadcast it.
+    """
     logp = F.log(F.col("price_per_unit_area").cast("double"))
     overall = train.agg(F.avg(logp)).scalar()
     out = []
@@ -36,7 +41,7 @@ def _target_encodings(train: DataFrame, smoothing: float = 5.0):
         name = "te_" + "_".join(keys)
         enc = train.groupBy(*keys).agg(F.sum(logp).alias("_s"), F.count(F.lit(1)).alias("_n"))
         enc = enc.select(*keys, ((F.col("_s") + overall * smoothing) / (F.col("_n") + smoothing)).alias(name))
-        out.append((keys, name, enc))
+        out.append((keys, name, materialize(enc, "target-encoding")))
     return overall, out
 
 

@@ -81,7 +81,7 @@ def price_trend(listings: DataFrame, time_source: str = "number_of_bhk") -> Data
 
     Rows whose ``posted_on`` contains "day" are kept. The time step is
     the first run of digits in ``time_source``: by default the bedroom
-    label, which is what the original report computes; pass
+    label, the established definition of the stored trend table; pass
     ``"posted_on"`` for the posting age in days. ``prev_avg_price`` is the
     mean at the next larger step of the same type (gaps are not filled)
     and ``price_change`` is (mean − that) ÷ that × 100 in decimal(10,2),

@@ -57,13 +57,21 @@ def stream_listing_ingest(
     """Append scraped listings to ``output_dir``, dropping re-scraped repeats.
 
     A repeat has the same (``property_id``, ``listed_at``) as an earlier
-    row. Keys are remembered in checkpointed state until the watermark,
-    ``late_rows_allowed`` behind the newest scrape time, passes them, so
-    state stays bounded while late rows within that window are caught.
+    row. Keys stay in checkpointed state for ``late_rows_allowed`` of
+    arrival time, then expire, so state stays bounded. Retention is keyed
+    to arrival rather than to ``listed_at`` so that no row is ever
+    dropped for being late: an event-time watermark would discard rows
+    scraped long before the newest one, and an ingest job must not lose
+    rows. A repeat arriving within the retention window of its first copy
+    is always caught; for a feed whose rows arrive at most days late,
+    that covers repeats at least ``late_rows_allowed`` behind the newest
+    scrape time.
     """
     rows = read_stream(spark, source, LISTINGS, max_files_per_trigger)
-    deduped = rows.withWatermark("listed_at", late_rows_allowed).dropDuplicatesWithinWatermark(
-        ["property_id", "listed_at"]
+    deduped = (
+        rows.withColumn("_arrived_at", F.current_timestamp())
+        .withWatermark("_arrived_at", late_rows_allowed)
+        .dropDuplicatesWithinWatermark(["property_id", "listed_at"])
     )
     writer = deduped.select(*LISTING_COLUMNS).writeStream.format("parquet").option("path", output_dir).outputMode("append")
     return _start(writer, checkpoint_dir, trigger)
@@ -169,7 +177,9 @@ def stream_daily_new_listings(
 
     Day windows stay open until the watermark, ``late_rows_allowed``
     behind the newest scrape time, passes their end; then their state is
-    dropped. Each micro-batch's updated counts are upserted into a table
+    dropped, and rows that arrive later than that are not counted (the
+    usual event-time contract; raise ``late_rows_allowed`` for feeds that
+    arrive further out of order). Each micro-batch's updated counts are upserted into a table
     versioned by batch id, so closed days keep their final counts.
     """
     rows = read_stream(spark, source, LISTINGS, max_files_per_trigger)

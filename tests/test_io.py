@@ -126,3 +126,22 @@ def test_change_stream_restart_with_late_and_redelivered_changes(spark, scratch_
     assert got == expected
     assert [r[0] for r in got] == [10, 12]
     assert got[0][1] == 100
+
+
+def test_ingest_keeps_very_late_rows_and_drops_repeats_across_a_restart(spark, scratch_dir):
+    from haveli.schemas import LISTINGS
+
+    def row(pid, at, name="Asha Greens"):
+        return (pid, name, "Villa", "Ready to move", None, 1, 1, "1 sq ft", "1 BHK", "Furnished", "a day ago",
+                1.0, 1.0, 1, 1, 1, "made up text", at)
+
+    newest = dt.datetime(2024, 12, 1)
+    first = [row(1, newest), row(2, newest - dt.timedelta(days=1))]
+    second = [row(2, newest - dt.timedelta(days=1)), row(3, newest - dt.timedelta(days=300)), row(1, newest)]
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ckpt"))
+    spark.createDataFrame(first, LISTINGS).coalesce(1).write.parquet(os.path.join(landing, "b1"))
+    jobs.stream_listing_ingest(spark, os.path.join(landing, "*"), out, ckpt).awaitTermination()
+    spark.createDataFrame(second, LISTINGS).coalesce(1).write.parquet(os.path.join(landing, "b2"))
+    jobs.stream_listing_ingest(spark, os.path.join(landing, "*"), out, ckpt).awaitTermination()
+    got = sorted((r.property_id, r.listed_at) for r in jobs.read_appended(spark, out, LISTINGS).collect())
+    assert got == sorted({(r[0], r[-1]) for r in first + second})

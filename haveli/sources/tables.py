@@ -30,21 +30,25 @@ def read_table(
 
 @dataclass
 class SourceTables:
-    """Lazily read source tables stored as ``<root>/<name>.<fmt>``.
-
-    Nothing is read until a table is first used, and each DataFrame is
-    built once, so a job that joins the same dimension twice scans it
-    through one logical plan node.
+    """Lazily read source tables stored under one root folder.
+
+    ``layout`` places each table: ``"{root}/{name}.{fmt}"`` (the default,
+    one file or folder per table with the format as suffix) or, for
+    example, ``"{root}/{name}"`` for plain table folders. Nothing is read
+    until a table is first used, and each DataFrame is built once, so a
+    job that joins the same dimension twice scans it through one logical
+    plan node.
     """
 
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    layout: str = "{root}/{name}.{fmt}"
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            path = f"{self.root.rstrip('/')}/{name}.{self.fmt}"
+            path = self.layout.format(root=self.root.rstrip("/"), name=name, fmt=self.fmt)
             self._cache[name] = read_table(self.spark, path, SOURCE_TABLES[name], self.fmt)
         return self._cache[name]
 

@@ -295,3 +295,88 @@ def test_bucketed_neighbours_equal_a_plain_window(spark):
     fwd = changes.with_neighbour(feed, "changed_at", "next", forward=True, bucket_micros=3_600_000_000)
     got = back.select("change_id", "prev").join(fwd.select("change_id", "next"), "change_id")
     assert values(got, "change_id", "prev", "next") == values(expected, "change_id", "prev", "next")
+
+
+def test_grid_cells_floor_negative_coordinates(spark):
+    from haveli.operators import geo
+
+    df = listings_df(spark, [
+        {"latitude": -0.005, "longitude": 77.999, "price_per_unit_area": 16000},
+        {"latitude": -0.001, "longitude": 77.991, "price_per_unit_area": None},
+        {"latitude": None, "longitude": 1.0},
+    ])
+    (cell,) = geo.geo_grid_demand_heatmap(df).collect()
+    assert (cell.cell_lat, cell.cell_lon, cell.listing_rows, cell.avg_unit_price, cell.demand) == (-1, 7799, 2, 16000.0, "v")
+
+
+def test_geo_outliers_use_haversine_to_the_centroid(spark):
+    import math
+
+    from haveli.operators import geo
+
+    df = listings_df(spark, [
+        {"property_id": 1, "latitude": 10.0, "longitude": 10.0},
+        {"property_id": 2, "latitude": 10.0, "longitude": 10.5},
+        {"property_id": 3, "latitude": 0.0, "longitude": 0.0},
+    ])
+    out = {r.property_id: r.distance_km for r in geo.listing_geo_outliers(df).collect()}
+
+    def hav(a, b, c, d):
+        p1, p2, dl = math.radians(a), math.radians(c), math.radians(d - b)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(h))
+
+    assert set(out) == {1, 2}
+    assert out[1] == pytest.approx(hav(10.0, 10.0, 10.0, 10.25), rel=1e-12)
+
+
+def test_top_localities_rank_nulls_last_then_id(spark):
+    loc = localities_df(spark, [(i, f"L{i}", "C", 1.0, 1.0) for i in range(1, 8)])
+    df = listings_df(spark, [
+        {"locality_id": 1, "price": 5}, {"locality_id": 2, "price": 9}, {"locality_id": 3, "price": 9},
+        {"locality_id": 4, "price": None}, {"locality_id": 5, "price": 1}, {"locality_id": 6, "price": 2},
+        {"locality_id": 7, "price": 3},
+    ])
+    out = [(r.rank, r.locality_id) for r in market.top_localities_by_investment(df, loc).orderBy("rank").collect()]
+    assert out == [(1, 2), (2, 3), (3, 1), (4, 7), (5, 6)]
+
+
+def test_sample_keeps_every_row_of_a_tiny_city(spark):
+    from haveli.operators import approx
+
+    loc = localities_df(spark, [(1, "L", "Tiny", 1.0, 1.0), (2, "M", "Big", 1.0, 1.0)])
+    rows = [{"locality_id": 1, "property_id": i} for i in range(3)]
+    rows += [{"locality_id": 2, "property_id": 100 + i} for i in range(40)]
+    out = approx.stratified_listing_sample(listings_df(spark, rows), loc).collect()
+    per_city = {}
+    for r in out:
+        per_city[r.city_name] = per_city.get(r.city_name, 0) + 1
+    assert per_city == {"Tiny": 3, "Big": 5}
+
+
+def test_pivot_counts_only_exact_furnishing_values(spark):
+    loc = localities_df(spark, [(10, "P", "C", 1.0, 1.0)])
+    df = listings_df(spark, [
+        {"is_furnished": "Furnished", "price": 10}, {"is_furnished": "furnished", "price": 1000},
+        {"is_furnished": None, "price": 1000}, {"is_furnished": "Unfurnished", "price": None},
+    ])
+    (row,) = market.furnishing_price_pivot(df, loc).collect()
+    assert (row.furnished_avg_price, row.semi_furnished_avg_price, row.unfurnished_avg_price) == (10.0, None, None)
+
+
+def test_rolling_weeks_skip_gaps_and_weigh_rows(spark):
+    loc = localities_df(spark, [(10, "P", "C", 1.0, 1.0)])
+    monday = dt.datetime(2024, 1, 1, 9)
+    df = listings_df(spark, [
+        {"listed_at": monday, "price_per_unit_area": 10},
+        {"listed_at": monday + dt.timedelta(days=1), "price_per_unit_area": 20},
+        {"listed_at": monday + dt.timedelta(weeks=2), "price_per_unit_area": 60},
+        {"listed_at": monday + dt.timedelta(weeks=5), "price_per_unit_area": 100},
+    ])
+    out = {r.week_start: (r.weekly_rows, r.avg_unit_price, r.rolling_avg_unit_price)
+           for r in market.weekly_rolling_price_index(df, loc).collect()}
+    assert out == {
+        dt.date(2024, 1, 1): (2, 15.0, 15.0),
+        dt.date(2024, 1, 15): (1, 60.0, 30.0),
+        dt.date(2024, 2, 5): (1, 100.0, 80.0),
+    }

@@ -194,3 +194,28 @@ SELECT received_day, count(*) AS changes, count(CASE WHEN delay > 3600 THEN 1 EN
        count(CASE WHEN delay > 86400 THEN 1 END) AS late_1d, CAST(max(delay) AS DOUBLE) AS max_delay_s
 FROM x GROUP BY received_day
 """
+
+
+# Instant used by the stored mid-year snapshot.
+MID_YEAR = "2024-07-01T00:00:00Z"
+
+
+def listing_state_as_of(changes: DataFrame, as_of: str = MID_YEAR) -> DataFrame:
+    """Every property's state at instant ``as_of`` (ISO text with offset), from the state history.
+
+    A property is present when its latest change at or before ``as_of``
+    is not a delete.
+    """
+    history = listing_state_history(changes)
+    return state_as_of(history, as_of).select(
+        "property_id", "change_id", "valid_from", "valid_to", *STATE_VALUES
+    )
+
+
+LISTING_STATE_AS_OF_SQL = f"""
+WITH h AS ({LISTING_STATE_HISTORY_SQL})
+SELECT property_id, change_id, valid_from, valid_to, price, price_per_unit_area, property_status, is_furnished
+FROM h
+WHERE valid_from <= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2024-07-01 00:00:00+00') AND NOT is_deleted
+"""

@@ -385,3 +385,27 @@ SELECT city_name, number_of_bhk, furnished_avg_price, unfurnished_avg_price,
        (furnished_avg_price - unfurnished_avg_price) / NULLIF(unfurnished_avg_price, 0) * 100 AS premium_pct
 FROM p
 """
+
+
+def builder_rating_vs_price(listings: DataFrame, builders: DataFrame, localities: DataFrame) -> DataFrame:
+    """Listing rows and mean unit price per city and whole-star builder rating band.
+
+    ``rating_band`` is the rating rounded down (4.7 is band 4; NULL ratings
+    form their own band), to show whether better-rated builders ask more.
+    """
+    joined = (
+        listings.select("locality_id", "builder_id", "price_per_unit_area")
+        .join(builders.select("builder_id", "builder_rating"), "builder_id")
+        .join(localities.select("locality_id", "city_name"), "locality_id")
+    )
+    return joined.groupBy("city_name", F.floor("builder_rating").cast("int").alias("rating_band")).agg(
+        F.count(F.lit(1)).alias("listing_rows"), F.avg("price_per_unit_area").alias("avg_unit_price")
+    )
+
+
+BUILDER_RATING_VS_PRICE_SQL = """
+SELECT c.city_name, CAST(floor(b.builder_rating) AS INTEGER) AS rating_band, count(*) AS listing_rows,
+       avg(l.price_per_unit_area) AS avg_unit_price
+FROM listings l JOIN builders b ON l.builder_id = b.builder_id JOIN localities c ON l.locality_id = c.locality_id
+GROUP BY 1, 2
+"""

@@ -420,3 +420,12 @@ def property_type_mix_by_city(spark: SparkSession, source_dir: str) -> DataFrame
 def furnishing_premium_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return market.furnishing_premium_by_city(market.furnishing_price_pivot(t.listings, t.localities))
+
+
+def listing_state_as_of(spark: SparkSession, source_dir: str, as_of: str = changes.MID_YEAR) -> DataFrame:
+    return changes.listing_state_as_of(SourceTables(spark, source_dir).listing_changes, as_of)
+
+
+def builder_rating_vs_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return market.builder_rating_vs_price(t.listings, t.builders, t.localities)

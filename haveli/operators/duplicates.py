@@ -40,7 +40,9 @@ def connected_components(
     gives every key the smallest label among its nodes and every node the
     smallest label among its keys, then jumps each label to its own
     label's label, which shortens long chains. Labels only decrease, so
-    the loop stops when a round changes nothing. No pairs are formed: a
+    the loop stops when a round changes nothing (each round records which
+    labels it changed, so the check reads the round's own output rather
+    than joining it with the previous round). No pairs are formed: a
     key shared by many nodes costs one row per node and partial
     aggregation. Each round's labels are written to the shared folder to
     cut lineage, so a lost executor recomputes at most one round.
@@ -53,18 +55,20 @@ def connected_components(
         key_label = edges.join(labels, "property_id").groupBy("key").agg(F.min("label").alias("klabel"))
         node_label = edges.join(key_label, "key").groupBy("property_id").agg(F.min("klabel").alias("nlabel"))
         step = labels.join(node_label, "property_id", "left").select(
-            "property_id", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+            "property_id",
+            F.col("label").alias("_old"),
+            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
         )
         jump = step.select(F.col("property_id").alias("_p"), F.col("label").alias("_l"))
         step = step.join(jump, step["label"] == jump["_p"], "left").select(
-            "property_id", F.least("label", F.coalesce("_l", "label")).alias("label")
+            "property_id",
+            F.least("label", F.coalesce("_l", "label")).alias("label"),
+            "_old",
         )
+        step = step.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old")
         step = _materialize(spark, step, f"{base}/labels-{i}")
-        changed = step.join(labels.withColumnRenamed("label", "_old"), "property_id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = step
-        if changed == 0:
+        labels = step.select("property_id", "label")
+        if step.where(F.col("_changed")).limit(1).count() == 0:
             break
     return labels
 

@@ -32,7 +32,7 @@ def _materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
 
 
 def connected_components(
-    edges: DataFrame, spark: SparkSession, work_dir: str | None = None, max_rounds: int = 100
+    edges: DataFrame, spark: SparkSession, work_dir: str | None = None, max_rounds: int | None = None
 ) -> DataFrame:
     """Smallest member id of each node's component in a bipartite node–key graph.
 
@@ -45,13 +45,19 @@ def connected_components(
     than joining it with the previous round). No pairs are formed: a
     key shared by many nodes costs one row per node and partial
     aggregation. Each round's labels are written to the shared folder to
-    cut lineage, so a lost executor recomputes at most one round.
+    cut lineage, so a lost executor recomputes at most one round. There
+    is no round limit by default; with ``max_rounds`` set, running out of
+    rounds raises instead of returning unfinished components.
     """
     base = work_dir or new_run_dir(spark, "components")
     edges = _materialize(spark, edges.select("property_id", "key"), f"{base}/edges")
     labels = edges.select("property_id").distinct().withColumn("label", F.col("property_id"))
     labels = _materialize(spark, labels, f"{base}/labels-0")
-    for i in range(1, max_rounds + 1):
+    i = 0
+    while True:
+        i += 1
+        if max_rounds is not None and i > max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
         key_label = edges.join(labels, "property_id").groupBy("key").agg(F.min("label").alias("klabel"))
         node_label = edges.join(key_label, "key").groupBy("property_id").agg(F.min("klabel").alias("nlabel"))
         step = labels.join(node_label, "property_id", "left").select(
@@ -69,8 +75,7 @@ def connected_components(
         step = _materialize(spark, step, f"{base}/labels-{i}")
         labels = step.select("property_id", "label")
         if step.where(F.col("_changed")).limit(1).count() == 0:
-            break
-    return labels
+            return labels
 
 
 def duplicate_property_groups(listings: DataFrame, work_dir: str | None = None) -> DataFrame:

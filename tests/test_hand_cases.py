@@ -380,3 +380,16 @@ def test_rolling_weeks_skip_gaps_and_weigh_rows(spark):
         dt.date(2024, 1, 15): (1, 60.0, 30.0),
         dt.date(2024, 2, 5): (1, 100.0, 80.0),
     }
+
+
+def test_text_number_rules(spark):
+    from haveli.functions import area_from_size, first_digits, first_token_number
+
+    sizes = ["1,250 sq ft", "+12.7 sq yd", "-5 sq ft", "12. sq ft", ".5 sq ft", "1e3 sq ft", " 850 sq ft", "850", None]
+    df = spark.createDataFrame([(s,) for s in sizes], "size string")
+    got = [r[0] for r in df.select(area_from_size("size")).collect()]
+    assert got == [1250, 12, -5, None, None, None, None, 850, None]
+    labels = ["2 BHK", "1 RK", "Studio", "", None, "BHK 3", "99999999999 BHK", "  4 BHK"]
+    lf = spark.createDataFrame([(s,) for s in labels], "b string")
+    assert [r[0] for r in lf.select(first_digits("b")).collect()] == [2, 1, None, None, None, 3, None, 4]
+    assert [r[0] for r in lf.select(first_token_number("b")).collect()] == [2.0, 1.0, None, None, None, None, 99999999999.0, 4.0]

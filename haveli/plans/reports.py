@@ -57,44 +57,52 @@ def _stored(store, name: str, df: DataFrame, order=None) -> DataFrame:
 
 
 def population_share_by_city(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Each city's share of estimated residents, stored as ``population_spread``."""
     t = SourceTables(spark, source_dir)
     df = analyses.population_share_by_city(t.listings, t.localities)
     return _stored(store, RESULT_TABLES["population_share_by_city"], df, population_order())
 
 
 def price_trend(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Mean unit price per type and bedroom-count step, stored as ``price_trend_over_month``."""
     t = SourceTables(spark, source_dir)
     df = analyses.price_trend(t.listings)
     return _stored(store, RESULT_TABLES["price_trend"], df, trend_order())
 
 
 def price_trend_by_posting_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean unit price per type and posting age in days, with the change to the next age."""
     return analyses.price_trend(SourceTables(spark, source_dir).listings, time_source="posted_on")
 
 
 def classify_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Locality names classed by transport distances and mean unit price."""
     t = SourceTables(spark, source_dir)
     return analyses.classify_localities(t.listings, t.localities)
 
 
 def area_by_suburb(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total floor area and sized-listing count per suburb name and type."""
     t = SourceTables(spark, source_dir)
     return analyses.area_by_suburb(t.listings, t.suburbs)
 
 
 def builder_profiles(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Builder volume, truncated mean price and tier, stored as ``builders_analysis``."""
     t = SourceTables(spark, source_dir)
     df = analyses.builder_profiles(t.listings, t.builders)
     return _stored(store, RESULT_TABLES["builder_profiles"], df, builder_order())
 
 
 def average_price_by_locality(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Truncated mean price per locality name and type over complete rows, stored as ``property_price_per_locality``."""
     t = SourceTables(spark, source_dir)
     df = analyses.average_price_by_locality(t.listings, t.localities)
     return _stored(store, RESULT_TABLES["average_price_by_locality"], df)
 
 
 def bargain_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest negotiable percentage of every listing with a locality and a builder."""
     t = SourceTables(spark, source_dir)
     return analyses.bargain_limits(t.listings, t.localities, t.builders)
 
@@ -118,32 +126,38 @@ def top_bargain_limits(spark: SparkSession, source_dir: str, n: int = 20) -> Dat
 
 
 def investment_by_city(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Total listed price per posting-age bucket and city, stored as ``investment_per_city``."""
     t = SourceTables(spark, source_dir)
     df = analyses.investment_by_city(t.listings, t.localities)
     return _stored(store, RESULT_TABLES["investment_by_city"], df)
 
 
 def average_price_by_bhk(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Truncated mean price per suburb, bedroom label and furnishing, stored as ``bhk_price_per_locality``."""
     t = SourceTables(spark, source_dir)
     df = analyses.average_price_by_bhk(t.listings, t.suburbs)
     return _stored(store, RESULT_TABLES["average_price_by_bhk"], df)
 
 
 def completion_price_hikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Under-construction and ready rows of each property paired, with the price change."""
     t = SourceTables(spark, source_dir)
     return analyses.completion_price_hikes(t.listings, t.localities)
 
 
 def demand_bands(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """One demand map point per listing, stored as ``geospatial_visualization``."""
     t = SourceTables(spark, source_dir)
     return _stored(store, RESULT_TABLES["demand_bands"], analyses.demand_bands(t.listings))
 
 
 def drop_incomplete_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings without any NULL or blank cell."""
     return _drop_incomplete_rows(SourceTables(spark, source_dir).listings)
 
 
 def clean_suburb_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suburbs with names cut at their first carriage return."""
     return _clean_suburb_names(SourceTables(spark, source_dir).suburbs)
 
 
@@ -162,6 +176,7 @@ def preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
 
 
 def selector_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sorted locality names for the dashboard's locality drop-down."""
     t = SourceTables(spark, source_dir)
     return feeds.selector_options(analyses.average_price_by_locality(t.listings, t.localities))
 
@@ -169,6 +184,7 @@ def selector_options(spark: SparkSession, source_dir: str) -> DataFrame:
 def locality_price_slice(
     spark: SparkSession, source_dir: str, locality_name: str | None = feeds.DEFAULT_LOCALITY
 ) -> DataFrame:
+    """Locality price rows for one locality name (all rows with ``None``)."""
     t = SourceTables(spark, source_dir)
     return feeds.locality_price_slice(
         analyses.average_price_by_locality(t.listings, t.localities), locality_name
@@ -178,6 +194,7 @@ def locality_price_slice(
 def bhk_price_by_furnishing(
     spark: SparkSession, source_dir: str, suburban_name: str | None = None
 ) -> DataFrame:
+    """Mean price per bedroom label for the three furnishing states, optionally for one suburb."""
     t = SourceTables(spark, source_dir)
     return feeds.bhk_price_by_furnishing(
         analyses.average_price_by_bhk(t.listings, t.suburbs), suburban_name
@@ -187,6 +204,7 @@ def bhk_price_by_furnishing(
 def recent_price_trend(
     spark: SparkSession, source_dir: str, width: int = 30, property_type: str | None = None
 ) -> DataFrame:
+    """Trend rows within the ``width`` largest steps of each type."""
     trend = analyses.price_trend(SourceTables(spark, source_dir).listings)
     return feeds.recent_price_trend(trend, width, property_type)
 
@@ -194,25 +212,30 @@ def recent_price_trend(
 def recent_price_trend_by_posting_age(
     spark: SparkSession, source_dir: str, width: int = 30, property_type: str | None = None
 ) -> DataFrame:
+    """Posting-age trend rows within the ``width`` largest ages of each type."""
     trend = analyses.price_trend(SourceTables(spark, source_dir).listings, time_source="posted_on")
     return feeds.recent_price_trend(trend, width, property_type)
 
 
 def builder_status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and share of builder profiles per tier."""
     t = SourceTables(spark, source_dir)
     return feeds.builder_status_distribution(analyses.builder_profiles(t.listings, t.builders))
 
 
 def demand_colors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand map points with their colour names."""
     return feeds.demand_colors(analyses.demand_bands(SourceTables(spark, source_dir).listings))
 
 
 def investment_series(spark: SparkSession, source_dir: str, city_name: str | None = None) -> DataFrame:
+    """Investment per city as an ordered series of age buckets, optionally for one city."""
     t = SourceTables(spark, source_dir)
     return feeds.investment_series(analyses.investment_by_city(t.listings, t.localities), city_name)
 
 
 def population_share_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City resident shares rescaled to one-decimal pie labels."""
     t = SourceTables(spark, source_dir)
     return feeds.population_share_labels(analyses.population_share_by_city(t.listings, t.localities))
 
@@ -221,23 +244,28 @@ def population_share_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_listing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing rows whose locality, suburb or builder key is NULL or unknown."""
     t = SourceTables(spark, source_dir)
     return quality.orphan_listing_keys(t.listings, t.localities, t.suburbs, t.builders)
 
 
 def column_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL, blank and distinct counts for every listings column."""
     return quality.column_quality_profile(SourceTables(spark, source_dir).listings)
 
 
 def locality_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Locality names held by several ids."""
     return quality.locality_name_collisions(SourceTables(spark, source_dir).localities)
 
 
 def suburb_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned suburb names held by several ids."""
     return quality.suburb_name_collisions(SourceTables(spark, source_dir).suburbs)
 
 
 def unparsable_size_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size texts that yield no area, with their counts."""
     return quality.unparsable_size_values(SourceTables(spark, source_dir).listings)
 
 
@@ -248,6 +276,7 @@ def dedupe_listings(spark: SparkSession, source_dir: str, store=None) -> DataFra
 
 
 def latest_listing_per_property(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most recently scraped row of every property."""
     return cleaning.latest_listing_per_property(SourceTables(spark, source_dir).listings)
 
 
@@ -255,56 +284,67 @@ def latest_listing_per_property(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def city_market_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One market overview row per city."""
     t = SourceTables(spark, source_dir)
     return market.city_market_summary(t.listings, t.localities)
 
 
 def locality_market_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, unit price and price range per locality id."""
     t = SourceTables(spark, source_dir)
     return market.locality_market_summary(t.listings, t.localities)
 
 
 def classify_localities_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Locality ids classed by their own distances and mean unit price."""
     t = SourceTables(spark, source_dir)
     return market.classify_localities_by_id(t.listings, t.localities)
 
 
 def investment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Investment per city and age bucket with city subtotals and a grand total."""
     t = SourceTables(spark, source_dir)
     return market.investment_rollup(t.listings, t.localities)
 
 
 def top_localities_by_investment(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` localities with the largest total listed price in each city."""
     t = SourceTables(spark, source_dir)
     return market.top_localities_by_investment(t.listings, t.localities, n)
 
 
 def furnishing_price_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price per city and bedroom label, one column per furnishing state."""
     t = SourceTables(spark, source_dir)
     return market.furnishing_price_pivot(t.listings, t.localities)
 
 
 def unit_price_percentile_in_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percent rank of each listing's unit price within its city and type."""
     t = SourceTables(spark, source_dir)
     return market.unit_price_percentile_in_city(t.listings, t.localities)
 
 
 def monthly_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean unit price per city and UTC month with the change from the previous month."""
     t = SourceTables(spark, source_dir)
     return market.monthly_price_index(t.listings, t.localities)
 
 
 def weekly_rolling_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly mean unit price per city with a four-week rolling mean."""
     t = SourceTables(spark, source_dir)
     return market.weekly_rolling_price_index(t.listings, t.localities)
 
 
 def price_change_on_completion_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city: completion pairs, mean price hike and share with new furnishing."""
     t = SourceTables(spark, source_dir)
     return market.price_change_on_completion_summary(analyses.completion_price_hikes(t.listings, t.localities))
 
 
 def builder_city_presence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In how many and which cities each builder has listings."""
     t = SourceTables(spark, source_dir)
     return market.builder_city_presence(t.listings, t.builders, t.localities)
 
@@ -313,18 +353,22 @@ def builder_city_presence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def locality_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean position of each locality's usable map points."""
     return geo.locality_centroids(SourceTables(spark, source_dir).listings)
 
 
 def listing_geo_outliers(spark: SparkSession, source_dir: str, limit_km: float = 25.0) -> DataFrame:
+    """Map points farther than ``limit_km`` from their locality's centre."""
     return geo.listing_geo_outliers(SourceTables(spark, source_dir).listings, limit_km)
 
 
 def geo_grid_demand_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing counts, mean unit price and demand band per hundredth-degree cell."""
     return geo.geo_grid_demand_heatmap(SourceTables(spark, source_dir).listings)
 
 
 def map_point_clusters(spark: SparkSession, source_dir: str, k: int = 12) -> DataFrame:
+    """Usable map points grouped into ``k`` demand zones."""
     return geo.map_point_clusters(SourceTables(spark, source_dir).listings, k)
 
 
@@ -344,20 +388,24 @@ def merge_listing_changes(spark: SparkSession, source_dir: str, store=None) -> D
 
 
 def listing_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every price-setting change with the previous price and percent change."""
     return changes.listing_price_history(SourceTables(spark, source_dir).listing_changes)
 
 
 def price_drop_alerts(spark: SparkSession, source_dir: str, drop_pct: float = 10.0) -> DataFrame:
+    """Price changes cutting the asking price by at least ``drop_pct`` percent."""
     history = changes.listing_price_history(SourceTables(spark, source_dir).listing_changes)
     return changes.price_drop_alerts(history, drop_pct)
 
 
 def listing_state_history(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Validity interval of every change's state, stored as ``listing_state_history``."""
     history = changes.listing_state_history(SourceTables(spark, source_dir).listing_changes)
     return _stored(store, "listing_state_history", history)
 
 
 def change_feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC arrival day: changes and how late they arrived."""
     return changes.change_feed_lateness(SourceTables(spark, source_dir).listing_changes)
 
 
@@ -365,38 +413,46 @@ def change_feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_properties_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct properties per city."""
     t = SourceTables(spark, source_dir)
     return approx.approx_distinct_properties_by_city(t.listings, t.localities)
 
 
 def approx_unit_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of unit price per city and type."""
     t = SourceTables(spark, source_dir)
     return approx.approx_unit_price_quantiles(t.listings, t.localities)
 
 
 def approx_top_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Localities holding at least 2% of the listing rows."""
     return approx.approx_top_localities(SourceTables(spark, source_dir).listings)
 
 
 def price_outlier_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings far from their city and type median unit price by a robust score."""
     t = SourceTables(spark, source_dir)
     return approx.price_outlier_scores(t.listings, t.localities)
 
 
 def stratified_listing_sample(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible sample of about one percent of every city's listings."""
     t = SourceTables(spark, source_dir)
     return approx.stratified_listing_sample(t.listings, t.localities, seed=seed)
 
 
 def duplicate_property_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Property ids linked transitively by shared name within a locality or shared link."""
     return duplicates.duplicate_property_groups(SourceTables(spark, source_dir).listings)
 
 
 def near_duplicate_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of properties in one locality with nearly the same description."""
     return duplicates.near_duplicate_listings(SourceTables(spark, source_dir).listings)
 
 
 def unit_price_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out unit-price predictions from a gradient-boosted model."""
     t = SourceTables(spark, source_dir)
     return modeling.unit_price_regression(t.listings, t.localities)
 
@@ -413,19 +469,23 @@ LIMIT 20
 
 
 def property_type_mix_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing rows and percentage share per city and property type."""
     t = SourceTables(spark, source_dir)
     return market.property_type_mix_by_city(t.listings, t.localities)
 
 
 def furnishing_premium_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Furnished over unfurnished mean price premium per city and bedroom label."""
     t = SourceTables(spark, source_dir)
     return market.furnishing_premium_by_city(market.furnishing_price_pivot(t.listings, t.localities))
 
 
 def listing_state_as_of(spark: SparkSession, source_dir: str, as_of: str = changes.MID_YEAR) -> DataFrame:
+    """Every property's state at instant ``as_of``."""
     return changes.listing_state_as_of(SourceTables(spark, source_dir).listing_changes, as_of)
 
 
 def builder_rating_vs_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing rows and mean unit price per city and builder rating band."""
     t = SourceTables(spark, source_dir)
     return market.builder_rating_vs_price(t.listings, t.builders, t.localities)

@@ -26,6 +26,8 @@ from haveli.sources.delimited import classify_export_lines, export_lines_to_list
 from haveli.streaming import versioned
 
 DEFAULT_TRIGGER = {"availableNow": True}
+# Columns of the listings loaded from export lines.
+LOADED_EXPORT_COLUMNS = ["line_id", *EXPORT_COLUMNS]
 # How far behind the newest scrape time late rows are still expected.
 LATE_ROWS_ALLOWED = "14 days"
 
@@ -287,9 +289,6 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder).drop("batch")
 
 
-LOADED_EXPORT_COLUMNS = ["line_id", *EXPORT_COLUMNS]
-
-
 STREAM_DAILY_NEW_LISTINGS_SQL = """
 SELECT CAST(l.listed_at AT TIME ZONE 'UTC' AS DATE) AS day, c.city_name, count(*) AS listing_rows
 FROM listings l JOIN localities c ON l.locality_id = c.locality_id GROUP BY 1, 2

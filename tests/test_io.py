@@ -145,3 +145,28 @@ def test_ingest_keeps_very_late_rows_and_drops_repeats_across_a_restart(spark, s
     jobs.stream_listing_ingest(spark, os.path.join(landing, "*"), out, ckpt).awaitTermination()
     got = sorted((r.property_id, r.listed_at) for r in jobs.read_appended(spark, out, LISTINGS).collect())
     assert got == sorted({(r[0], r[-1]) for r in first + second})
+
+
+def test_replayed_micro_batch_rewrites_its_own_version(spark, scratch_dir):
+    from haveli.operators.changes import STATE_COLUMNS, merge_into_state
+    from haveli.streaming import versioned
+
+    t0 = dt.datetime(2024, 6, 1)
+    feed = spark.createDataFrame(
+        [(1, 5, "upsert", 10, 1, None, None, t0, t0), (2, 5, "upsert", 20, 1, None, None, t0 + dt.timedelta(hours=1), t0),
+         (3, 6, "delete", None, None, None, None, t0, t0)],
+        LISTING_CHANGES,
+    )
+    state_dir = os.path.join(scratch_dir, "state")
+
+    def apply(batch, batch_id):
+        base = versioned.read_latest(spark, state_dir, before=batch_id)
+        versioned.write_version(merge_into_state(base, batch).select(*STATE_COLUMNS), state_dir, batch_id)
+
+    apply(feed.where("change_id = 1"), 0)
+    apply(feed.where("change_id > 1"), 1)
+    first = rows_of(versioned.read_latest(spark, state_dir))
+    apply(feed.where("change_id > 1"), 1)
+    assert rows_of(versioned.read_latest(spark, state_dir)) == first
+    assert versioned.complete_versions(spark, state_dir) == [0, 1]
+    assert rows_of(merge_into_state(None, feed).select(*STATE_COLUMNS)) == first

@@ -451,3 +451,37 @@ _DEMAND_BAND_SQL = """CASE WHEN {p} > 15000 THEN 'v' WHEN {p} > 10000 THEN 'i' W
 DEMAND_BANDS_SQL = f"""
 SELECT latitude, longitude, {_DEMAND_BAND_SQL.format(p="price_per_unit_area")} AS demand FROM listings
 """
+
+
+# The grouped reports stated a second way, with whole-partition window
+# aggregates and one row kept per group, as an independent cross-check.
+AREA_BY_SUBURB_WINDOW_SQL = f"""
+WITH s AS (SELECT suburban_id, split_part(suburban_name, chr(13), 1) AS suburban_name FROM suburbs),
+j AS (SELECT s.suburban_name, l.property_type, l.size FROM listings l JOIN s ON l.suburban_id = s.suburban_id),
+w AS (SELECT suburban_name, property_type,
+             CAST(sum({_SIZE_AREA_SQL}) OVER (PARTITION BY suburban_name, property_type) AS BIGINT) AS area_span_in_sqft,
+             count(size) OVER (PARTITION BY suburban_name, property_type) AS no_of_properties,
+             row_number() OVER (PARTITION BY suburban_name, property_type) AS rn
+      FROM j)
+SELECT suburban_name, property_type, area_span_in_sqft, no_of_properties FROM w WHERE rn = 1
+"""
+
+AVERAGE_PRICE_BY_LOCALITY_WINDOW_SQL = f"""
+WITH l AS ({complete_rows_sql("listings", LISTINGS)}),
+c AS ({complete_rows_sql("localities", LOCALITIES)}),
+w AS (SELECT c.locality_name, l.property_type,
+             CAST(trunc(avg(l.price) OVER (PARTITION BY c.locality_name, l.property_type)) AS BIGINT) AS average_price,
+             row_number() OVER (PARTITION BY c.locality_name, l.property_type) AS rn
+      FROM l JOIN c ON l.locality_id = c.locality_id)
+SELECT locality_name, property_type, average_price FROM w WHERE rn = 1
+"""
+
+AVERAGE_PRICE_BY_BHK_WINDOW_SQL = """
+WITH s AS (SELECT suburban_id, split_part(suburban_name, chr(13), 1) AS suburban_name FROM suburbs),
+w AS (SELECT s.suburban_name, l.number_of_bhk, l.is_furnished,
+             CAST(trunc(avg(l.price) OVER (PARTITION BY s.suburban_name, l.number_of_bhk, l.is_furnished)) AS BIGINT)
+               AS average_price,
+             row_number() OVER (PARTITION BY s.suburban_name, l.number_of_bhk, l.is_furnished) AS rn
+      FROM listings l JOIN s ON l.suburban_id = s.suburban_id)
+SELECT suburban_name, number_of_bhk, is_furnished, average_price FROM w WHERE rn = 1
+"""

@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from haveli.functions import (
     age_bucket,
+    demand_band,
     locality_class,
     percent_change,
     truncated_mean,
     utc_month_start,
     utc_week_start,
 )
-from haveli.operators.analyses import _AGE_BUCKET_SQL, _LOCALITY_CLASS_SQL, COMPLETION_PRICE_HIKES_SQL
+from haveli.operators.analyses import (
+    _AGE_BUCKET_SQL,
+    _DEMAND_BAND_SQL,
+    _LOCALITY_CLASS_SQL,
+    COMPLETION_PRICE_HIKES_SQL,
+)
 from haveli.operators.joins import join_aggregate
 
 
@@ -409,3 +415,69 @@ SELECT c.city_name, CAST(floor(b.builder_rating) AS INTEGER) AS rating_band, cou
 FROM listings l JOIN builders b ON l.builder_id = b.builder_id JOIN localities c ON l.locality_id = c.locality_id
 GROUP BY 1, 2
 """
+
+
+def stale_listings(listings: DataFrame, days: int = 30) -> DataFrame:
+    """Properties whose latest scrape is more than ``days`` days older than the newest scrape.
+
+    Such properties have most likely left the portal; the dashboard can
+    hide them. One grouped aggregate per property; the newest scrape time
+    is a scalar subquery over those per-property maxima.
+    """
+    latest = listings.groupBy("property_id").agg(F.max("listed_at").alias("last_listed_at"))
+    newest = latest.agg(F.max("last_listed_at")).scalar()
+    age = (F.unix_micros(newest) - F.unix_micros(F.col("last_listed_at"))) / F.lit(86_400_000_000.0)
+    return latest.withColumn("days_since_listed", age.cast("double")).where(F.col("days_since_listed") > days)
+
+
+STALE_LISTINGS_SQL = """
+WITH p AS (SELECT property_id, max(listed_at) AS last_listed_at FROM listings GROUP BY property_id),
+a AS (SELECT *, (epoch_us((SELECT max(last_listed_at) FROM p)) - epoch_us(last_listed_at)) / 86400000000.0
+                  AS days_since_listed FROM p)
+SELECT * FROM a WHERE days_since_listed > 30
+"""
+
+
+def locality_demand_shift(listings: DataFrame, localities: DataFrame) -> DataFrame:
+    """Demand band of each locality in its first and in its last UTC scrape month.
+
+    Monthly mean unit prices are computed per locality id; the first and
+    last months with a mean are picked with ``min_by``/``max_by`` over one
+    row per (locality, month), and ``shifted`` says whether the band moved.
+    """
+    monthly = (
+        listings.where(F.col("price_per_unit_area").isNotNull())
+        .groupBy("locality_id", utc_month_start("listed_at").alias("month"))
+        .agg(F.avg("price_per_unit_area").alias("_avg"))
+    )
+    ends = monthly.groupBy("locality_id").agg(
+        F.min("month").alias("first_month"),
+        F.min_by("_avg", "month").alias("first_avg_unit_price"),
+        F.max("month").alias("last_month"),
+        F.max_by("_avg", "month").alias("last_avg_unit_price"),
+    )
+    out = ends.join(localities.select("locality_id", "locality_name", "city_name"), "locality_id")
+    first_band, last_band = demand_band("first_avg_unit_price"), demand_band("last_avg_unit_price")
+    return out.select(
+        "locality_id", "locality_name", "city_name", "first_month", "first_avg_unit_price",
+        first_band.alias("first_demand"), "last_month", "last_avg_unit_price", last_band.alias("last_demand"),
+        (first_band != last_band).alias("shifted"),
+    )
+
+
+_DEMAND_SQL_FIRST = _DEMAND_BAND_SQL.format(p="e.first_avg_unit_price")
+_DEMAND_SQL_LAST = _DEMAND_BAND_SQL.format(p="e.last_avg_unit_price")
+
+LOCALITY_DEMAND_SHIFT_SQL = f"""
+WITH m AS (SELECT locality_id, CAST(date_trunc('month', listed_at AT TIME ZONE 'UTC') AS DATE) AS month,
+                  avg(price_per_unit_area) AS a
+           FROM listings WHERE price_per_unit_area IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT locality_id, min(month) AS first_month, arg_min(a, month) AS first_avg_unit_price,
+             max(month) AS last_month, arg_max(a, month) AS last_avg_unit_price FROM m GROUP BY 1),
+b AS (SELECT e.*, c.locality_name, c.city_name,
+             {_DEMAND_SQL_FIRST} AS first_demand, {_DEMAND_SQL_LAST} AS last_demand
+      FROM e JOIN localities c ON e.locality_id = c.locality_id)
+SELECT locality_id, locality_name, city_name, first_month, first_avg_unit_price, first_demand,
+       last_month, last_avg_unit_price, last_demand, first_demand <> last_demand AS shifted
+FROM b
+"""

@@ -489,3 +489,14 @@ def builder_rating_vs_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listing rows and mean unit price per city and builder rating band."""
     t = SourceTables(spark, source_dir)
     return market.builder_rating_vs_price(t.listings, t.builders, t.localities)
+
+
+def stale_listings(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Properties last scraped more than ``days`` days before the newest scrape."""
+    return market.stale_listings(SourceTables(spark, source_dir).listings, days)
+
+
+def locality_demand_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand band of each locality in its first and last scrape month."""
+    t = SourceTables(spark, source_dir)
+    return market.locality_demand_shift(t.listings, t.localities)

@@ -170,3 +170,20 @@ def test_replayed_micro_batch_rewrites_its_own_version(spark, scratch_dir):
     assert rows_of(versioned.read_latest(spark, state_dir)) == first
     assert versioned.complete_versions(spark, state_dir) == [0, 1]
     assert rows_of(merge_into_state(None, feed).select(*STATE_COLUMNS)) == first
+
+
+def test_refresh_from_database_sources_equals_parquet_sources(spark, scratch_dir):
+    from haveli.plans.refresh import JdbcSourceTables, refresh_dashboard
+
+    url = "jdbc:derby:memory:io_sources;create=true"
+    parquet = SourceTables(spark, sf_dir("sf0.001"))
+    names = {"listings": "SRC_LISTINGS", "localities": "SRC_LOCALITIES", "builders": "SRC_BUILDERS", "suburbs": "SRC_SUBURBS"}
+    for name, table in names.items():
+        write_jdbc(parquet.table(name), url, table, DERBY)
+    from_db = JdbcSourceTables(spark, url, DERBY, names, partition_columns={"listings": "property_id"}, num_partitions=3)
+    db_store = ParquetResultStore(spark, os.path.join(scratch_dir, "from_db"))
+    pq_store = ParquetResultStore(spark, os.path.join(scratch_dir, "from_parquet"))
+    counts = rows_of(refresh_dashboard(spark, from_db, db_store))
+    assert counts == rows_of(refresh_dashboard(spark, parquet, pq_store))
+    for name, _ in counts:
+        assert rows_of(db_store.read(name)) == rows_of(pq_store.read(name))

@@ -187,3 +187,18 @@ def test_refresh_from_database_sources_equals_parquet_sources(spark, scratch_dir
     assert counts == rows_of(refresh_dashboard(spark, parquet, pq_store))
     for name, _ in counts:
         assert rows_of(db_store.read(name)) == rows_of(pq_store.read(name))
+
+
+def test_incremental_totals_add_each_file_once(spark, scratch_dir):
+    from haveli.operators.analyses import investment_by_city
+    from haveli.plans import incremental
+
+    t = SourceTables(spark, sf_dir("sf0.01"))
+    rows = t.listings.withColumn("_part", F.pmod(F.xxhash64("property_id", "listed_at"), F.lit(3)))
+    landing, totals, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "totals", "ckpt"))
+    for part in range(3):
+        rows.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(os.path.join(landing, f"p{part}"))
+        incremental.run_incremental_investment(spark, os.path.join(landing, "*"), t.localities, totals, ckpt)
+    incremental.run_incremental_investment(spark, os.path.join(landing, "*"), t.localities, totals, ckpt)
+    got = rows_of(incremental.read_totals(spark, totals))
+    assert got == rows_of(investment_by_city(t.listings, t.localities))

@@ -101,15 +101,15 @@ def word_set_members(listings: DataFrame, min_words: int = 5) -> DataFrame:
     A word set is the distinct lower-cased words of a description split
     on white space; sets with fewer than ``min_words`` words and rows
     without a locality are left out. ``set_id`` identifies a word set
-    within a locality, so copies of one text share it.
+    within a locality, so copies of one text share it. Repeated rows are
+    kept here; callers de-duplicate on ``set_id`` or (``set_id``,
+    ``property_id``), which shuffles ids rather than word arrays.
     """
-    words = F.array_distinct(
-        F.filter(F.split(F.lower(F.col("description")), r"\s+"), lambda w: w != "")
-    )
+    words = F.array_remove(F.array_distinct(F.split(F.lower(F.col("description")), r"\s+")), "")
     rows = listings.where(F.col("locality_id").isNotNull() & F.col("description").isNotNull()).select(
         "property_id", "locality_id", F.array_sort(words).alias("words")
     )
-    rows = rows.where(F.size("words") >= min_words).distinct()
+    rows = rows.where(F.size("words") >= min_words)
     return rows.withColumn("set_id", F.xxhash64("locality_id", "words"))
 
 

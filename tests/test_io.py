@@ -202,3 +202,23 @@ def test_incremental_totals_add_each_file_once(spark, scratch_dir):
     incremental.run_incremental_investment(spark, os.path.join(landing, "*"), t.localities, totals, ckpt)
     got = rows_of(incremental.read_totals(spark, totals))
     assert got == rows_of(investment_by_city(t.listings, t.localities))
+
+
+def test_daily_stream_counts_rows_within_the_allowed_lateness(spark, scratch_dir):
+    from haveli.schemas import LISTINGS, LOCALITIES
+
+    def row(pid, at):
+        return (pid, "n", "Villa", None, None, 1, 1, None, None, None, None, None, None, 1, 1, 1, None, at)
+
+    localities = spark.createDataFrame([(1, "L", "C", 1.0, 1.0)], LOCALITIES)
+    d0 = dt.datetime(2024, 3, 10, 12)
+    first = [row(1, d0), row(2, d0 + dt.timedelta(days=20))]
+    second = [row(3, d0 + dt.timedelta(days=10)), row(4, d0 - dt.timedelta(days=30)), row(5, d0 + dt.timedelta(days=20))]
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ckpt"))
+    spark.createDataFrame(first, LISTINGS).coalesce(1).write.parquet(os.path.join(landing, "b1"))
+    jobs.stream_daily_new_listings(spark, os.path.join(landing, "*"), localities, out, ckpt).awaitTermination()
+    spark.createDataFrame(second, LISTINGS).coalesce(1).write.parquet(os.path.join(landing, "b2"))
+    jobs.stream_daily_new_listings(spark, os.path.join(landing, "*"), localities, out, ckpt).awaitTermination()
+    got = {(r.day, r.listing_rows) for r in jobs.read_published(spark, out).collect()}
+    # d0 + 10 days is 10 days behind the newest scrape time: counted. d0 - 30 days is beyond the watermark.
+    assert got == {(dt.date(2024, 3, 10), 1), (dt.date(2024, 3, 20), 1), (dt.date(2024, 3, 30), 2)}

@@ -63,14 +63,20 @@ def dashboard_results(sources) -> dict[str, DataFrame]:
     }
 
 
-def refresh_dashboard(spark: SparkSession, sources, store) -> DataFrame:
-    """Replace every dashboard result table and report the rows written to each.
+def refresh_dashboard(spark: SparkSession, sources, store, only: list[str] | None = None) -> DataFrame:
+    """Replace the dashboard result tables and report the rows written to each.
 
-    Each table is written whole (overwrite), so running again, or again
-    after a failed or stopped run, leaves exactly the same seven tables.
+    ``only`` names a subset of result tables to refresh; by default all
+    seven. Each table is written whole (overwrite), so running again, or
+    again after a failed or stopped run, leaves exactly the same tables.
     Connection details for JDBC sources or stores come from the caller.
     """
     results = dashboard_results(sources)
+    if only is not None:
+        unknown = sorted(set(only) - set(results))
+        if unknown:
+            raise ValueError(f"unknown result tables: {unknown}")
+        results = {name: df for name, df in results.items() if name in only}
     for name, df in results.items():
         store.write(name, df)
     counts = [(name, store.read(name).count()) for name in results]

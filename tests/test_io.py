@@ -222,3 +222,15 @@ def test_daily_stream_counts_rows_within_the_allowed_lateness(spark, scratch_dir
     got = {(r.day, r.listing_rows) for r in jobs.read_published(spark, out).collect()}
     # d0 + 10 days is 10 days behind the newest scrape time: counted. d0 - 30 days is beyond the watermark.
     assert got == {(dt.date(2024, 3, 10), 1), (dt.date(2024, 3, 20), 1), (dt.date(2024, 3, 30), 2)}
+
+
+def test_refresh_a_chosen_subset(spark, scratch_dir):
+    import pytest
+
+    store = ParquetResultStore(spark, scratch_dir)
+    tables = SourceTables(spark, sf_dir("sf0.001"))
+    out = rows_of(refresh.refresh_dashboard(spark, tables, store, only=["builders_analysis"]))
+    assert [name for name, _ in out] == ["builders_analysis"]
+    assert not os.path.exists(os.path.join(scratch_dir, "population_spread"))
+    with pytest.raises(ValueError):
+        refresh.refresh_dashboard(spark, tables, store, only=["no_such_table"])

@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh_cmd = sub.add_parser("refresh", help="replace the seven dashboard result tables")
     refresh_cmd.add_argument("--source", required=True, help="folder with <table>.parquet source tables")
     refresh_cmd.add_argument("--store", required=True, help="folder for the result tables")
+    refresh_cmd.add_argument("--only", nargs="+", help="refresh only these result tables")
     report_cmd = sub.add_parser("report", help="run one report and write it as Parquet")
     report_cmd.add_argument("name")
     report_cmd.add_argument("--source", required=True)
@@ -49,10 +50,12 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"haveli-{args.command}").getOrCreate()
     if args.command == "refresh":
-        from haveli.plans.refresh import full_market_refresh
+        from haveli.plans.refresh import refresh_dashboard
         from haveli.sources.results import ParquetResultStore
+        from haveli.sources.tables import SourceTables
 
-        full_market_refresh(spark, args.source, ParquetResultStore(spark, args.store)).show(truncate=False)
+        store = ParquetResultStore(spark, args.store)
+        refresh_dashboard(spark, SourceTables(spark, args.source), store, args.only).show(truncate=False)
     else:
         reports = _report_functions()
         if args.name not in reports:

@@ -21,3 +21,9 @@ def test_report_writes_parquet(spark, scratch_dir):
 
 def test_unknown_report(spark):
     assert main(["report", "no_such_report", "--source", sf_dir("sf0.001"), "--out", "unused"]) == 2
+
+
+def test_refresh_subset_from_the_command_line(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "dashboard")
+    assert main(["refresh", "--source", sf_dir("sf0.001"), "--store", store, "--only", "geospatial_visualization"]) == 0
+    assert os.listdir(store) == ["geospatial_visualization"]

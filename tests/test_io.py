@@ -234,3 +234,15 @@ def test_refresh_a_chosen_subset(spark, scratch_dir):
     assert not os.path.exists(os.path.join(scratch_dir, "population_spread"))
     with pytest.raises(ValueError):
         refresh.refresh_dashboard(spark, tables, store, only=["no_such_table"])
+
+
+def test_line_stream_restart_equals_batch_parse(spark, scratch_dir):
+    lines = SourceTables(spark, sf_dir("sf0.01")).listing_lines
+    marked = lines.withColumn("_half", F.col("line_no") % 2)
+    landing, good, bad, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "good", "bad", "ckpt"))
+    for half in (0, 1):
+        marked.where(F.col("_half") == half).drop("_half").coalesce(1).write.parquet(os.path.join(landing, f"h{half}"))
+        jobs.stream_listing_file_ingest(spark, os.path.join(landing, "*"), good, bad, ckpt).awaitTermination()
+    valid, quarantined = parse_listing_lines(lines)
+    assert rows_of(jobs.read_batches(spark, good).select(*jobs.LOADED_EXPORT_COLUMNS)) == rows_of(valid)
+    assert rows_of(jobs.read_batches(spark, bad).select(*quarantined.columns)) == rows_of(quarantined)

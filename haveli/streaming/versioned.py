@@ -11,6 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Written into a version folder after all its files, so that a version
+# counts as complete whatever the cluster's output committer leaves behind.
+COMMIT_MARKER = "_VERSION_COMPLETE"
+
 
 def _fs_and_path(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
@@ -20,7 +24,7 @@ def _fs_and_path(spark: SparkSession, root: str):
 
 
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids under ``root`` whose write finished (a ``_SUCCESS`` marker exists)."""
+    """Batch ids under ``root`` whose write finished (their commit marker exists)."""
     jvm, fs, path = _fs_and_path(spark, root)
     if not fs.exists(path):
         return []
@@ -28,7 +32,7 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
                 out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -51,5 +55,8 @@ def read_latest(spark: SparkSession, root: str, schema=None, before: int | None
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write (or rewrite, on replay) the version for ``batch_id``."""
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    """Write (or rewrite, on replay) the version for ``batch_id``, then mark it complete."""
+    folder = f"{root}/batch={batch_id}"
+    df.write.mode("overwrite").parquet(folder)
+    jvm, fs, _ = _fs_and_path(df.sparkSession, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, COMMIT_MARKER), True).close()

@@ -19,19 +19,22 @@ def read_delimited(
     schema: StructType,
     sep: str = ",",
     header: bool = True,
+    quote: str = '"',
 ) -> DataFrame:
     """Read CSV or TSV with an explicit schema applied by column position.
 
     The header line, if any, is skipped and its names are ignored, so a
     file whose header differs from the column names still loads. CR LF
-    and LF line ends both work; cells are not trimmed and no quoting is
-    assumed beyond the CSV default.
+    and LF line ends both work and cells are not trimmed. ``quote`` is the
+    quoting character; pass ``""`` for files written without quoting, so
+    that a stray quote inside a cell is kept as text.
     """
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("enforceSchema", True)
         .option("sep", sep)
+        .option("quote", quote)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

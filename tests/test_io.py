@@ -246,3 +246,11 @@ def test_line_stream_restart_equals_batch_parse(spark, scratch_dir):
     valid, quarantined = parse_listing_lines(lines)
     assert rows_of(jobs.read_batches(spark, good).select(*jobs.LOADED_EXPORT_COLUMNS)) == rows_of(valid)
     assert rows_of(jobs.read_batches(spark, bad).select(*quarantined.columns)) == rows_of(quarantined)
+
+
+def test_unquoted_csv_keeps_quote_characters(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "quoted.csv")
+    with open(path, "w", newline="") as f:
+        f.write('Sub_urban_ID,Sub_urban_name\r\n1,"Old" Town\r\n2,Plain\r\n')
+    df = read_delimited(spark, path, SUBURBS, quote="")
+    assert rows_of(df) == [(1, '"Old" Town'), (2, "Plain")]

@@ -173,7 +173,7 @@ def stream_daily_new_listings(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    late_rows_allowed: str = LATE_ROWS_ALLOWED,
+    late_rows_allowed: str | None = LATE_ROWS_ALLOWED,
 ) -> StreamingQuery:
     """Listing rows per UTC scrape day and city, as an event-time stream.
 
@@ -181,19 +181,30 @@ def stream_daily_new_listings(
     behind the newest scrape time, passes their end; then their state is
     dropped, and rows that arrive later than that are not counted (the
     usual event-time contract; raise ``late_rows_allowed`` for feeds that
-    arrive further out of order). Each micro-batch's updated counts are upserted into a table
+    arrive further out of order). With ``late_rows_allowed=None`` there is
+    no watermark and every row is counted however late; the state then
+    keeps one row per day and city for good, which suits backfills. Each micro-batch's updated counts are upserted into a table
     versioned by batch id, so closed days keep their final counts.
     """
     rows = read_stream(spark, source, LISTINGS, max_files_per_trigger)
-    joined = (
-        rows.withWatermark("listed_at", late_rows_allowed)
-        .select("locality_id", "listed_at")
-        .join(localities.select("locality_id", "city_name"), "locality_id")
-    )
-    counts = joined.groupBy(F.window("listed_at", "1 day"), "city_name").agg(
-        F.count(F.lit(1)).alias("listing_rows")
-    )
-    updates = counts.select(utc_date(F.col("window.start")).alias("day"), "city_name", "listing_rows")
+    if late_rows_allowed is None:
+        joined = rows.select("locality_id", "listed_at").join(
+            localities.select("locality_id", "city_name"), "locality_id"
+        )
+        counts = joined.groupBy(utc_date("listed_at").alias("day"), "city_name").agg(
+            F.count(F.lit(1)).alias("listing_rows")
+        )
+        updates = counts.select("day", "city_name", "listing_rows")
+    else:
+        joined = (
+            rows.withWatermark("listed_at", late_rows_allowed)
+            .select("locality_id", "listed_at")
+            .join(localities.select("locality_id", "city_name"), "locality_id")
+        )
+        counts = joined.groupBy(F.window("listed_at", "1 day"), "city_name").agg(
+            F.count(F.lit(1)).alias("listing_rows")
+        )
+        updates = counts.select(utc_date(F.col("window.start")).alias("day"), "city_name", "listing_rows")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession

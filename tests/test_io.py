@@ -254,3 +254,21 @@ def test_unquoted_csv_keeps_quote_characters(spark, scratch_dir):
         f.write('Sub_urban_ID,Sub_urban_name\r\n1,"Old" Town\r\n2,Plain\r\n')
     df = read_delimited(spark, path, SUBURBS, quote="")
     assert rows_of(df) == [(1, '"Old" Town'), (2, "Plain")]
+
+
+def test_daily_stream_without_watermark_counts_every_row(spark, scratch_dir):
+    from haveli.schemas import LISTINGS, LOCALITIES
+
+    def row(pid, at):
+        return (pid, "n", "Villa", None, None, 1, 1, None, None, None, None, None, None, 1, 1, 1, None, at)
+
+    localities = spark.createDataFrame([(1, "L", "C", 1.0, 1.0)], LOCALITIES)
+    d0 = dt.datetime(2024, 3, 10, 12)
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ckpt"))
+    for i, batch in enumerate([[row(1, d0 + dt.timedelta(days=200))], [row(2, d0), row(3, d0)]]):
+        spark.createDataFrame(batch, LISTINGS).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+        jobs.stream_daily_new_listings(
+            spark, os.path.join(landing, "*"), localities, out, ckpt, late_rows_allowed=None
+        ).awaitTermination()
+    got = {(r.day, r.listing_rows) for r in jobs.read_published(spark, out).collect()}
+    assert got == {(dt.date(2024, 3, 10), 2), (dt.date(2024, 9, 26), 1)}

@@ -34,7 +34,9 @@ class SourceTables:
 
     ``layout`` places each table: ``"{root}/{name}.{fmt}"`` (the default,
     one file or folder per table with the format as suffix) or, for
-    example, ``"{root}/{name}"`` for plain table folders. Nothing is read
+    example, ``"{root}/{name}"`` for plain table folders. ``options`` go to
+    the reader, for example ``{"header": True, "sep": "\t"}`` for TSV
+    exports read with ``fmt="csv"``. Nothing is read
     until a table is first used, and each DataFrame is built once, so a
     job that joins the same dimension twice scans it through one logical
     plan node.
@@ -44,12 +46,13 @@ class SourceTables:
     root: str
     fmt: str = "parquet"
     layout: str = "{root}/{name}.{fmt}"
+    options: dict | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             path = self.layout.format(root=self.root.rstrip("/"), name=name, fmt=self.fmt)
-            self._cache[name] = read_table(self.spark, path, SOURCE_TABLES[name], self.fmt)
+            self._cache[name] = read_table(self.spark, path, SOURCE_TABLES[name], self.fmt, self.options)
         return self._cache[name]
 
     @property

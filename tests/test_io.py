@@ -272,3 +272,23 @@ def test_daily_stream_without_watermark_counts_every_row(spark, scratch_dir):
         ).awaitTermination()
     got = {(r.day, r.listing_rows) for r in jobs.read_published(spark, out).collect()}
     assert got == {(dt.date(2024, 3, 10), 2), (dt.date(2024, 9, 26), 1)}
+
+
+def test_reports_over_tsv_sources_equal_parquet_sources(spark, scratch_dir):
+    from haveli.operators.analyses import bargain_limits
+
+    parquet = SourceTables(spark, sf_dir("sf0.001"))
+    folder = os.path.join(scratch_dir, "tsv")
+    for name in ["listings", "localities", "builders"]:
+        table = parquet.table(name)
+        if name == "listings":
+            table = table.drop("description").withColumn("description", F.lit(None).cast("string"))
+            table = table.select(*parquet.table(name).columns)
+        table.write.option("header", True).option("sep", "\t").option("nullValue", "\\N").csv(
+            os.path.join(folder, f"{name}.tsv")
+        )
+    options = {"header": True, "sep": "\t", "nullValue": "\\N"}
+    tsv = SourceTables(spark, folder, fmt="csv", layout="{root}/{name}.tsv", options=options)
+    got = bargain_limits(tsv.listings, tsv.localities, tsv.builders)
+    want = bargain_limits(parquet.listings, parquet.localities, parquet.builders)
+    assert rows_of(got) == rows_of(want)

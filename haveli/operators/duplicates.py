@@ -144,17 +144,17 @@ def _minhash_bands(sets: DataFrame, bands: int, rows_per_band: int, seed: int) -
 def near_duplicate_listings(
     listings: DataFrame,
     threshold: float = 0.8,
-    bands: int = 25,
-    rows_per_band: int = 6,
+    bands: int = 20,
+    rows_per_band: int = 5,
     seed: int = 17,
     min_words: int = 5,
 ) -> DataFrame:
     """Pairs of different properties in one locality with description Jaccard ≥ ``threshold``.
 
     Candidates come from MinHash LSH: word sets whose signatures agree on
-    all rows of any band, within the same locality. With 25 bands of 6
+    all rows of any band, within the same locality. With 20 bands of 5
     rows a pair at similarity 0.8 is a candidate with probability above
-    0.999. Every candidate is checked with the exact Jaccard similarity,
+    0.999 (1 − (1 − 0.8⁵)²⁰). Every candidate is checked with the exact Jaccard similarity,
     so every returned pair qualifies and reports its exact value (the
     largest over the two properties' rows). Properties sharing an
     identical word set are paired directly at similarity 1. Set members

@@ -31,6 +31,13 @@ def _materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this run wrote and no longer reads."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def connected_components(
     edges: DataFrame, spark: SparkSession, work_dir: str | None = None, max_rounds: int | None = None
 ) -> DataFrame:
@@ -45,7 +52,9 @@ def connected_components(
     than joining it with the previous round). No pairs are formed: a
     key shared by many nodes costs one row per node and partial
     aggregation. Each round's labels are written to the shared folder to
-    cut lineage, so a lost executor recomputes at most one round. There
+    cut lineage, so a lost executor recomputes at most one round; a
+    round's folder is deleted once the next round is written, and the
+    edges once the labels settle, so only the final labels remain. There
     is no round limit by default; with ``max_rounds`` set, running out of
     rounds raises instead of returning unfinished components.
     """
@@ -73,8 +82,10 @@ def connected_components(
         )
         step = step.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old")
         step = _materialize(spark, step, f"{base}/labels-{i}")
+        _remove_own_folder(spark, f"{base}/labels-{i - 1}")
         labels = step.select("property_id", "label")
         if step.where(F.col("_changed")).limit(1).count() == 0:
+            _remove_own_folder(spark, f"{base}/edges")
             return labels
 
 

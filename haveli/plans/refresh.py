@@ -25,19 +25,23 @@ class JdbcSourceTables:
     ``tables`` maps a source name (``listings``, ``localities``, ...) to
     its table name in the database; ``properties`` carries the caller's
     connection details. ``partition_columns`` may name a numeric column per
-    table for parallel range reads.
+    table for parallel range reads. Set ``push_down_predicate=False`` for
+    databases that store text as large objects, where a pushed-down text
+    comparison fails; Spark then filters after reading.
     """
 
     def __init__(self, spark, url: str, properties: dict, tables: dict, partition_columns: dict | None = None,
-                 num_partitions: int = 8):
+                 num_partitions: int = 8, push_down_predicate: bool = True):
         self.spark, self.url, self.properties = spark, url, dict(properties)
         self.tables, self.partition_columns = dict(tables), dict(partition_columns or {})
         self.num_partitions = num_partitions
+        self.push_down_predicate = push_down_predicate
 
     def table(self, name: str) -> DataFrame:
         raw = read_jdbc(
             self.spark, self.url, self.tables[name], self.properties,
             partition_column=self.partition_columns.get(name), num_partitions=self.num_partitions,
+            push_down_predicate=self.push_down_predicate,
         )
         lowered = {c.lower(): c for c in raw.columns}
         return raw.select(*[F.col(lowered[f.name]).cast(f.dataType).alias(f.name) for f in SOURCE_TABLES[name].fields])

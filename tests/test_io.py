@@ -292,3 +292,15 @@ def test_reports_over_tsv_sources_equal_parquet_sources(spark, scratch_dir):
     got = bargain_limits(tsv.listings, tsv.localities, tsv.builders)
     want = bargain_limits(parquet.listings, parquet.localities, parquet.builders)
     assert rows_of(got) == rows_of(want)
+
+
+def test_text_filters_on_database_sources_without_pushdown(spark):
+    from haveli.plans.refresh import JdbcSourceTables
+
+    url = "jdbc:derby:memory:io_filters;create=true"
+    parquet = SourceTables(spark, sf_dir("sf0.001"))
+    write_jdbc(parquet.localities, url, "F_LOCALITIES", DERBY)
+    db = JdbcSourceTables(spark, url, DERBY, {"localities": "F_LOCALITIES"}, push_down_predicate=False)
+    name = parquet.localities.select("locality_name").first()[0]
+    got = db.localities.where(F.col("locality_name") == name)
+    assert rows_of(got) == rows_of(parquet.localities.where(F.col("locality_name") == name))

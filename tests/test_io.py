@@ -304,3 +304,19 @@ def test_text_filters_on_database_sources_without_pushdown(spark):
     name = parquet.localities.select("locality_name").first()[0]
     got = db.localities.where(F.col("locality_name") == name)
     assert rows_of(got) == rows_of(parquet.localities.where(F.col("locality_name") == name))
+
+
+def test_export_keeps_city_names_with_path_characters(spark, scratch_dir):
+    from haveli.schemas import LISTINGS, LOCALITIES
+
+    # Made-up city names with characters that need escaping in folder names.
+    cities = ["North/East", "a=b", "50% Town", "veltara", "Veltara"]
+    localities = spark.createDataFrame([(i, f"L{i}", c, 1.0, 1.0) for i, c in enumerate(cities)], LOCALITIES)
+    rows = [(i, "n", "Villa", None, None, 1, 1, None, None, None, None, None, None, i, 1, 1, None,
+             dt.datetime(2024, 1, 1)) for i in range(len(cities))]
+    listings = spark.createDataFrame(rows, LISTINGS)
+    folder = os.path.join(scratch_dir, "export")
+    export.export_listings_by_city(listings, localities, folder)
+    back = export.read_export(spark, folder)
+    assert sorted(r.city_name for r in back.collect()) == sorted(cities)
+    assert [r.property_id for r in export.read_export(spark, folder, "North/East").collect()] == [0]

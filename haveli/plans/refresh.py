@@ -94,8 +94,7 @@ def full_market_refresh(spark: SparkSession, source_dir: str, store=None) -> Dat
 
 
 def _refresh_summary_sql() -> str:
-    from haveli.operators import analyses as a
-
+    a = analyses
     parts = [
         ("population_spread", a.POPULATION_SHARE_BY_CITY_SQL),
         ("price_trend_over_month", a.PRICE_TREND_SQL),

@@ -393,3 +393,20 @@ def test_text_number_rules(spark):
     lf = spark.createDataFrame([(s,) for s in labels], "b string")
     assert [r[0] for r in lf.select(first_digits("b")).collect()] == [2, 1, None, None, None, 3, None, 4]
     assert [r[0] for r in lf.select(first_token_number("b")).collect()] == [2.0, 1.0, None, None, None, None, 99999999999.0, 4.0]
+
+
+def test_orphan_keys_tell_null_from_missing(spark):
+    from haveli.operators import quality
+
+    loc = localities_df(spark, [(10, "P", "C", 1.0, 1.0)])
+    sub = spark.createDataFrame([(20, "S\r")], SUBURBS)
+    bld = spark.createDataFrame([(30, "B", 4.0)], BUILDERS)
+    df = listings_df(spark, [
+        {"property_id": 1},
+        {"property_id": 2, "locality_id": None},
+        {"property_id": 3, "suburban_id": 99},
+        {"property_id": 4, "builder_id": None, "locality_id": 77},
+    ])
+    out = {r.property_id: (r.locality_issue, r.suburb_issue, r.builder_issue)
+           for r in quality.orphan_listing_keys(df, loc, sub, bld).collect()}
+    assert out == {2: ("null", None, None), 3: (None, "missing", None), 4: ("missing", None, "null")}

@@ -410,3 +410,20 @@ def test_orphan_keys_tell_null_from_missing(spark):
     out = {r.property_id: (r.locality_issue, r.suburb_issue, r.builder_issue)
            for r in quality.orphan_listing_keys(df, loc, sub, bld).collect()}
     assert out == {2: ("null", None, None), 3: (None, "missing", None), 4: ("missing", None, "null")}
+
+
+def test_column_profile_counts_blanks_only_in_text(spark):
+    from haveli.operators import quality
+
+    df = listings_df(spark, [
+        {"property_name": "  ", "price": None},
+        {"property_name": "", "price": 5},
+        {"property_name": "A", "price": 5},
+        {"property_name": None, "price": 7},
+    ])
+    out = {r.column_name: (r.null_count, r.blank_count, r.distinct_count)
+           for r in quality.column_quality_profile(df).collect()}
+    assert len(out) == 18
+    assert out["property_name"] == (1, 2, 3)
+    assert out["price"] == (1, 0, 2)
+    assert out["listed_at"] == (0, 0, 4)

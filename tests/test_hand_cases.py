@@ -427,3 +427,17 @@ def test_column_profile_counts_blanks_only_in_text(spark):
     assert out["property_name"] == (1, 2, 3)
     assert out["price"] == (1, 0, 2)
     assert out["listed_at"] == (0, 0, 4)
+
+
+def test_name_collisions_compare_text_exactly(spark):
+    from haveli.operators import quality
+
+    loc = localities_df(spark, [
+        (1, "Sector 12", "A", 1.0, 1.0), (2, "Sector 12", "B", 1.0, 1.0), (3, "Sector 12", "B", 1.0, 1.0),
+        (4, "sector 12", "A", 1.0, 1.0), (5, "Sector 12 ", "A", 1.0, 1.0), (6, "Sector  12", "A", 1.0, 1.0),
+    ])
+    out = [(r.locality_name, r.id_count, r.city_count, r.locality_ids) for r in quality.locality_name_collisions(loc).collect()]
+    assert out == [("Sector 12", 3, 2, [1, 2, 3])]
+    sub = spark.createDataFrame([(9, "Other\r"), (3, "Other\r"), (4, "Other "), (5, "Gate")], SUBURBS)
+    subs = [(r.suburban_name, r.id_count, r.suburban_ids) for r in quality.suburb_name_collisions(sub).collect()]
+    assert subs == [("Other", 2, [3, 9])]

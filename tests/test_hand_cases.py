@@ -441,3 +441,18 @@ def test_name_collisions_compare_text_exactly(spark):
     sub = spark.createDataFrame([(9, "Other\r"), (3, "Other\r"), (4, "Other "), (5, "Gate")], SUBURBS)
     subs = [(r.suburban_name, r.id_count, r.suburban_ids) for r in quality.suburb_name_collisions(sub).collect()]
     assert subs == [("Other", 2, [3, 9])]
+
+
+def test_rollup_levels_and_all_null_prices(spark):
+    loc = localities_df(spark, [(1, "L1", "X", 1.0, 1.0), (2, "L2", "Y", 1.0, 1.0)])
+    df = listings_df(spark, [
+        {"locality_id": 1, "price": 3, "posted_on": "3 days ago"},
+        {"locality_id": 1, "price": 4, "posted_on": "a year ago"},
+        {"locality_id": 2, "price": None, "posted_on": "3 days ago"},
+    ])
+    out = {(r.level, r.year, r.city_name): r.investment for r in market.investment_rollup(df, loc).collect()}
+    assert out == {
+        ("city_year", "This_year", "X"): 3, ("city_year", "Last_year", "X"): 4,
+        ("city_year", "This_year", "Y"): None, ("city", None, "X"): 7, ("city", None, "Y"): None,
+        ("total", None, None): 7,
+    }

@@ -8,10 +8,11 @@ whose descriptions are nearly the same (MinHash LSH, then exact Jaccard).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haveli.sources.results import new_run_dir
+from haveli.operators.components import connected_components
+from haveli.sources.scratch import Scratch
 
 
 def _link_keys(listings: DataFrame) -> DataFrame:
@@ -26,83 +27,28 @@ def _link_keys(listings: DataFrame) -> DataFrame:
     return by_name.unionByName(by_url).distinct()
 
 
-def _materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
-
-
-def _remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder this run wrote and no longer reads."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def connected_components(
-    edges: DataFrame, spark: SparkSession, work_dir: str | None = None, max_rounds: int | None = None
+def duplicate_property_groups(
+    listings: DataFrame, work_dir: str | None = None, max_rounds: int | None = None
 ) -> DataFrame:
-    """Smallest member id of each node's component in a bipartite node–key graph.
-
-    ``edges`` has ``property_id`` (long) and ``key`` (string). Each round
-    gives every key the smallest label among its nodes and every node the
-    smallest label among its keys, then jumps each label to its own
-    label's label, which shortens long chains. Labels only decrease, so
-    the loop stops when a round changes nothing (each round records which
-    labels it changed, so the check reads the round's own output rather
-    than joining it with the previous round). No pairs are formed: a
-    key shared by many nodes costs one row per node and partial
-    aggregation. Each round's labels are written to the shared folder to
-    cut lineage, so a lost executor recomputes at most one round; a
-    round's folder is deleted once the next round is written, and the
-    edges once the labels settle, so only the final labels remain. There
-    is no round limit by default; with ``max_rounds`` set, running out of
-    rounds raises instead of returning unfinished components.
-    """
-    base = work_dir or new_run_dir(spark, "components")
-    edges = _materialize(spark, edges.select("property_id", "key"), f"{base}/edges")
-    labels = edges.select("property_id").distinct().withColumn("label", F.col("property_id"))
-    labels = _materialize(spark, labels, f"{base}/labels-0")
-    i = 0
-    while True:
-        i += 1
-        if max_rounds is not None and i > max_rounds:
-            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-        key_label = edges.join(labels, "property_id").groupBy("key").agg(F.min("label").alias("klabel"))
-        node_label = edges.join(key_label, "key").groupBy("property_id").agg(F.min("klabel").alias("nlabel"))
-        step = labels.join(node_label, "property_id", "left").select(
-            "property_id",
-            F.col("label").alias("_old"),
-            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-        )
-        jump = step.select(F.col("property_id").alias("_p"), F.col("label").alias("_l"))
-        step = step.join(jump, step["label"] == jump["_p"], "left").select(
-            "property_id",
-            F.least("label", F.coalesce("_l", "label")).alias("label"),
-            "_old",
-        )
-        step = step.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old")
-        step = _materialize(spark, step, f"{base}/labels-{i}")
-        _remove_own_folder(spark, f"{base}/labels-{i - 1}")
-        labels = step.select("property_id", "label")
-        if step.where(F.col("_changed")).limit(1).count() == 0:
-            _remove_own_folder(spark, f"{base}/edges")
-            return labels
-
-
-def duplicate_property_groups(listings: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Property ids in components of two or more, linked by name within a locality or by link.
 
     Two properties are linked when rows of each share a non-NULL locality
     and the same trimmed, case-folded, non-empty name, or share a non-NULL
     project link. ``component_id`` is the smallest id in the component.
+    Every property is linked to the smallest one under its key, so a key
+    shared by very many properties costs one row for each, not for each
+    pair.
     """
-    spark = listings.sparkSession
-    labels = connected_components(_link_keys(listings), spark, work_dir)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("component_size") >= 2)
-        .select("property_id", F.col("label").alias("component_id"), "component_size")
+    work = Scratch(listings.sparkSession, "duplicate-properties", work_dir)
+    keys = work.write("keys", _link_keys(listings))
+    first = work.write("first", keys.groupBy("key").agg(F.min("property_id").alias("b")))
+    links = keys.join(first, "key").select(F.col("property_id").alias("a"), "b")
+    groups = connected_components(links, max_rounds=max_rounds)
+    sizes = work.write("sizes", groups.groupBy("component").agg(F.count("*").alias("component_size")))
+    work.drop("keys")
+    work.drop("first")
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("property_id"), F.col("component").alias("component_id"), "component_size"
     )
 
 

@@ -15,19 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haveli.sources.results import new_run_dir
-
-
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared folder and read it back.
-
-    Cuts lineage (a lost executor does not recompute the aggregate) and
-    gives the planner exact size statistics.
-    """
-    spark = df.sparkSession
-    folder = new_run_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+from haveli.sources.scratch import materialize
 
 
 def join_aggregate(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haveli.functions import area_from_size, first_digits
-from haveli.operators.joins import materialize
+from haveli.sources.scratch import materialize
 
 CATEGORICAL = ["property_type", "property_status", "is_furnished"]
 NUMERIC = ["bhk", "area", "latitude", "longitude", "distance_from_airport", "distance_from_railway"]

@@ -11,11 +11,10 @@ from haveli.sources.results import (
     JdbcResultStore,
     ParquetResultStore,
     default_store,
-    new_run_dir,
     read_result,
-    shared_dir,
     write_result,
 )
+from haveli.sources.scratch import new_run_dir, shared_dir
 from haveli.sources.tables import SourceTables, read_table
 
 __all__ = [

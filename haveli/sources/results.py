@@ -1,4 +1,4 @@
-"""Named result tables for the dashboard, and shared scratch locations.
+"""Named result tables for the dashboard.
 
 A result table is written whole and replaces its previous version, so a
 rerun, or a rerun after a failed run, leaves exactly one copy of the rows.
@@ -6,8 +6,6 @@ rerun, or a rerun after a failed run, leaves exactly one copy of the rows.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from haveli.sources.jdbc import read_jdbc, write_jdbc
@@ -56,28 +54,6 @@ def read_result(store, name: str) -> DataFrame:
     return store.read(name)
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables.
-
-    ``spark.checkpoint.dir`` if set, else the checkpoint folder set on the
-    SparkContext, else a folder under the session's warehouse folder,
-    which a cluster configures on shared storage. Never a machine-local
-    temporary folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir") + "/_haveli_work"
-    return base.rstrip("/")
-
-
-def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared folder, unique to one run."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def default_store(spark: SparkSession) -> ParquetResultStore:
     """Result tables under the session's warehouse folder."""
     return ParquetResultStore(spark, spark.conf.get("spark.sql.warehouse.dir") + "/haveli_results")

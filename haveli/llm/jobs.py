@@ -10,13 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haveli.llm.decontamination import find_benchmark
+from haveli.llm.html_extraction import extract_main_text
 from haveli.llm.language_id import identify
 from haveli.llm.language_id import train as train_languages
 from haveli.llm.packing import pack
+from haveli.llm.secret_scan import scan, starter_findings
+from haveli.llm.secret_scan import train as train_secrets
 from haveli.llm.simhash import near_duplicates
 from haveli.llm.substring_dedup import remove_repeats
 from haveli.llm.toxicity import ToxicityModel, score_toxicity
 from haveli.llm.toxicity import train as train_toxicity
+from haveli.llm.url_filter import judge_urls
+from haveli.llm.vector_search import nearest_vectors
+
+#: Verdicts that hold whatever the pages are like: a domain with its subdomains, and the start of a path.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -76,3 +84,29 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """Each document's words that remain once passages of 35 words or more that repeat are gone."""
     found = remove_repeats(_table(spark, source_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each page's article text."""
+    pages = _table(spark, source_dir, "pages")
+    found = extract_main_text(pages.withColumn("page", F.struct("page_id", "url")), "page")
+    return found.select("page.*", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 nearest vectors of every fiftieth embedding."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to keep each page, by its URL."""
+    return judge_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each finding in a document, judged; the values themselves only as digests."""
+    found = scan(_table(spark, source_dir, "documents"), train_secrets(starter_findings(spark)))
+    return found.select(
+        "document.doc_id", "name", F.sha2("value", 256).alias("value_sha256"), "probability", "secret"
+    )

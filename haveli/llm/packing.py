@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from haveli.llm.arrays import slices
+from haveli.llm.arrays import ASCII_LOWER, byte_set, slices, text_bytes
 from haveli.sources.scratch import Scratch
 
 _BUCKETS, _DIMENSIONS, _BITS = 256, 3, 20
@@ -70,8 +70,33 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hilbert_key(((place + 1) / 2 * ((1 << _BITS) - 1)).astype(np.int64))
 
 
+_LETTER = byte_set(bytes(b for b in range(128) if chr(b).isalpha()))
+_MARK = byte_set(bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"))
+
+
+def _apart(texts: pa.Array) -> pa.Array:
+    """Texts in ASCII lower case with a space between letters and marks, so that fewer different words remain.
+
+    The tokenizer ignores case and always cuts there (but at an
+    apostrophe), so the tokens are the same. Its special tokens, written
+    with ``<|``, would break: texts are left alone if one may be among them.
+    """
+    data, offsets = text_bytes(texts)
+    letter, mark = _LETTER[data], _MARK[data]
+    if pc.any(pc.match_substring(texts, "<|")).as_py() or not len(data):
+        return texts.fill_null("")
+    cut = np.zeros(len(data), np.int64)
+    cut[1:] = (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+    shift = np.cumsum(cut)
+    out = np.full(len(data) + shift[-1], 32, np.uint8)
+    out[np.arange(len(data)) + shift] = ASCII_LOWER[data]
+    ends = (offsets + np.append(shift, shift[-1])[offsets]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(out))
+
+
 class WordEncoder:
-    """Token ids of texts, for tokenizers whose tokens never span ASCII white space.
+    """Token ids of texts, for tokenizers that ignore case and whose tokens hold no white space,
+    nor ASCII letters beside marks.
 
     Each different word is tokenized once and remembered, up to
     ``most_words`` of them.
@@ -98,17 +123,20 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row and the n + 1 offsets of the texts; a null text is empty."""
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        split = pc.ascii_split_whitespace(_apart(texts))
         words = split.flatten().dictionary_encode()
         different = words.dictionary.to_pylist()
+        if not different:
+            return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
         if len(self.known) > self.most_words:
             self._forget()
-        new = [w for w in different if w not in self.known]
+        numbers = list(map(self.known.get, different))
+        new = [w for w, n in zip(different, numbers) if n is None]
         for at in range(0, len(new), 10_000):
             self._learn(new[at : at + 10_000])
-        if not different:
-            return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        number = np.fromiter((self.known[w] for w in different), np.int64, len(different))[words.indices.to_numpy()]
+        if new:
+            numbers = list(map(self.known.get, different))
+        number = np.array(numbers, np.int64)[words.indices.to_numpy()]
         start = self.start[number]
         size = self.start[number + 1] - start
         before = np.concatenate([[0], np.cumsum(size)])
@@ -205,8 +233,8 @@ def pack(
     of two, so no sequence needs padding. Copies of a document have one
     sort key and are told apart by their id, so they spread over tasks.
 
-    ``tokenizer`` is the path of a tokenizer definition whose tokens don't
-    span white space; by default ``word_bpe_49k.json`` in the folder that
+    ``tokenizer`` is the path of a tokenizer definition of the kind that
+    ``WordEncoder`` describes; by default ``word_bpe_49k.json`` in the folder that
     TOKENIZER_DIR names.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:

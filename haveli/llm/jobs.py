@@ -56,8 +56,8 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, source_dir: str) -> ToxicityModel:
     """The model fitted to the labelled documents outside the held-out fold."""
-    labels = _table(spark, source_dir, "labels").select("doc_id", "toxic").where(~_in_fold(5, 0))
-    return train_toxicity(_table(spark, source_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = _table(spark, source_dir, "labels").where(~_in_fold(5, 0))
+    return train_toxicity(_table(spark, source_dir, "documents"), labels)
 
 
 def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haveli.llm.arrays import slices
+from haveli.sources.scratch import Scratch
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
-_GRAM = 5
+_GRAM, _BUCKETS = 5, 1 << 20
 _LEAST, _MOST = -3, 10
 
 
@@ -45,9 +48,9 @@ def windows(text: str | None, size: int) -> list[bytes]:
     out, at = [], 0
     while len(data) - at > size + 1:
         cut = data.rfind(b" ", at + 1, at + size)
-        cut = cut if cut > 0 else at + size
-        out.append(data[at : cut + 1])
-        at = cut
+        # Windows share the space between them; a word that is longer than a window is cut.
+        out.append(data[at : cut + 1] if cut > 0 else data[at : at + size])
+        at = cut if cut > 0 else at + size
     out.append(data[at:])
     return out
 
@@ -74,6 +77,19 @@ def features(texts: list[str | None], toxic: bytes, ordinary: bytes, window: int
     return np.hstack([np.log1p(above), 10 * above / n, np.log(n), np.ones_like(n)])
 
 
+def _grams(line: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of the letter sequences within words, a word's ends included, and where each begins."""
+    letters = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+    at = np.arange(max(0, len(letters) - _GRAM + 1))
+    for inner in range(1, _GRAM - 1):
+        at = at[letters[at + inner] != 32]
+    mixed = np.zeros(len(at), np.uint64)
+    for i in range(_GRAM):
+        mixed = (mixed + letters[at + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return (mixed % np.uint64(_BUCKETS)).astype(np.int64), at
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     weights = np.zeros(x.shape[1])
     for _ in range(30):
@@ -86,33 +102,27 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
 def fit(texts: list[str], labels: list[int], window: int = 64, common_words: int = 4000) -> ToxicityModel:
     """Train on labelled texts (1 is toxic). Without both kinds, every text scores the share of toxic ones, or 0."""
     y = np.array(labels, float)
-    words = [Counter(_NO_LETTERS.sub(" ", t.lower()).split()) for t in texts]
-    grams: dict[str, set[str]] = {}
-    seen = (Counter(), Counter())
-    for own, label in zip(words, labels):
-        for w in own.keys() - grams.keys():
-            grams[w] = {f" {w} "[i : i + _GRAM] for i in range(max(1, len(w) + 3 - _GRAM))}
-        seen[label].update(set().union(*(grams[w] for w in own)))
-    share = y.mean() if len(y) else 0.0
-
-    def surplus(gram: str) -> float:
-        """Toxic documents with the sequence beyond the expected, in standard deviations."""
-        expected = (seen[0][gram] + seen[1][gram]) * share
-        return (seen[1][gram] - expected) / (expected + 1) ** 0.5
-
-    marked = {g for g in seen[1] if surplus(g) >= 6}
+    lines = [f" {_NO_LETTERS.sub(' ', t.lower()).strip()} " for t in texts]
+    seen = np.zeros((2, _BUCKETS))
+    for line, label in zip(lines, labels):
+        seen[int(label), np.unique(_grams(line)[0])] += 1
+    # Toxic documents with a sequence beyond the expected number, in standard deviations.
+    expected = seen.sum(axis=0) * (y.mean() if len(y) else 0.0)
+    marked = (seen[1] - expected) / np.sqrt(expected + 1) >= 6
     toxic, ordinary = Counter(), Counter()
-    for own, label in zip(words, labels):
+    for line, label in zip(lines, labels):
         if label:
-            toxic.update(w for w in own if grams[w] & marked)
+            buckets, at = _grams(line)
+            toxic.update({line[line.rfind(" ", 0, i + 2) + 1 : line.find(" ", i + 2)] for i in at[marked[buckets]].tolist()})
         else:
-            ordinary.update(own)
+            ordinary.update(set(line.split()))
     telling = [w for w, n in toxic.most_common(1500) if n > 1]
     # What both share comes last and lies equally far from a window in both, so ordinary windows
     # get the same length from either.
     common = f" {' '.join(reversed([w for w, _ in ordinary.most_common(common_words)]))} "
     model = ToxicityModel(f" {' '.join(reversed(telling))}{common}".encode(), common.encode(), window, np.zeros(0))
     x = features(texts, model.toxic, model.ordinary, window) if len(texts) else np.zeros((0, 1))
+    share = y.mean() if len(y) else 0.0
     if not 0 < share < 1:
         weights = np.zeros(features([""], model.toxic, model.ordinary, window).shape[1])
         weights[-1] = 30 * (2 * share - 1)
@@ -121,22 +131,27 @@ def fit(texts: list[str], labels: list[int], window: int = 64, common_words: int
 
 
 def train(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    rows_per_label: int = 3000,
+    rows_per_label: int = 2500,
     most_chars: int = 20_000,
 ) -> ToxicityModel:
-    """Fit on a bounded sample: of each label, the first ``rows_per_label`` texts in hash order.
+    """Fit on a bounded sample: about ``rows_per_label`` documents of each label, chosen by a hash of their ids.
 
-    Texts longer than ``most_chars`` aren't used for training, so the
-    sample has a fixed largest size. Rows without a text or label are left
-    out.
+    ``labels`` has ids and labels. Texts longer than ``most_chars`` aren't
+    used for training, so the sample has a fixed largest size. Rows
+    without a text or label are left out.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    rows = rows.where(F.length("text") <= most_chars)
-    sample = [rows.where(F.col("label") == n).orderBy(F.xxhash64("text"), "text").limit(rows_per_label) for n in (0, 1)]
-    found = sample[0].unionByName(sample[1]).toPandas()
+    known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).dropna()
+    sizes = {r.label: r["count"] for r in known.where("label IN (0, 1)").groupBy("label").count().collect()}
+    part = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
+    wanted = [(F.col("label") == n) & (part < rows_per_label / size) for n, size in sizes.items()]
+    sample = Scratch(documents.sparkSession, "toxicity").write("sample", known.where(reduce(or_, wanted, F.lit(False))))
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where(F.length("text") <= most_chars)
+    found = rows.join(sample, "id").select("text", "label").toPandas()
     return fit(found["text"].tolist(), found["label"].tolist())
 
 

@@ -14,7 +14,7 @@ def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     labelled = documents.join(labels, "doc_id")
-    model = train(labelled.where("doc_id % 5 <> 0"))
+    model = train(documents, labels.where("doc_id % 5 <> 0"))
     found = score_toxicity(labelled.where("doc_id % 5 = 0"), model).join(labels, "doc_id").toPandas()
     toxic, caught = found["toxic"] == 1, found["score"] >= 0.5
     assert (toxic & caught).sum() >= 0.6 * toxic.sum() > 0

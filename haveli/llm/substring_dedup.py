@@ -110,15 +110,16 @@ def phrases(words: Words, window: int) -> dict[str, np.ndarray]:
     opens = np.concatenate([[0], np.flatnonzero(cut) + 1])
     first, last = starts[opens], starts[np.append(opens[1:], len(starts)) - 1]
     one, two = (segment_hashes(lane, first, last + window) for lane in lanes)
-    name_at = np.zeros(n, np.uint64)
-    name_at[at] = names
+    # An anchor's name takes in the words that it depends on; they lie in every window that picks it.
+    place = best[first]
+    anchor = segment_hashes(lanes[0], place - context, place + size + context)
     text = text_of[first]
     begin = words.first[text]
     return dict(
         text=text,
         first=first - begin,
         last=last - begin,
-        anchor=name_at[best[first]].view(np.int64),
+        anchor=anchor.view(np.int64),
         phrase=(one ^ mix(two)).view(np.int64),
     )
 

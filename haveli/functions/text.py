@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number with an optional sign and an optional fractional part.
-DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # A whole number with an optional sign, ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -56,20 +56,18 @@ def area_from_size(c) -> Column:
 
 
 def size_parses(c) -> Column:
-    """True when :func:`area_from_size` can read an area from the text."""
+    """True when the text before the first space is a number, even one too large for an area."""
     token = F.regexp_replace(F.substring_index(_col(c), " ", 1), ",", "")
-    return token.rlike(DECIMAL_TEXT) & F.regexp_extract(
-        token, r"^([+-]?[0-9]+)", 1
-    ).try_cast("long").isNotNull()
+    return token.rlike(DECIMAL_TEXT)
 
 
 def first_token_number(c) -> Column:
     """The first whitespace-separated token read as a double, else NULL.
 
-    ``"1 RK"`` gives 1.0, ``"Studio"``, ``""`` and NULL give NULL.
+    ``"1 RK"`` gives 1.0; ``"Studio"``, ``"2D"``, ``"NaN"``, ``""`` and NULL give NULL.
     """
     token = F.regexp_extract(_col(c), r"^\s*(\S+)", 1)
-    return F.nullif(token, F.lit("")).try_cast("double")
+    return F.when(token.rlike(DECIMAL_TEXT), token.try_cast("double"))
 
 
 def strip_literal_backslash_r(c) -> Column:

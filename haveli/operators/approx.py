@@ -157,21 +157,18 @@ def stratified_listing_sample(
     """About ``fraction`` of every city's joined rows, and at least ``min_rows`` per city.
 
     Each row gets a uniform number hashed from its identity and the seed,
-    so the sample does not depend on partitioning or file order. Cities
-    large enough that ``fraction`` gives ``min_rows`` or more keep rows
-    whose number is below ``fraction`` (a Bernoulli sample, no shuffle of
-    rows). Smaller cities, below ``min_rows ÷ fraction`` rows and so of
-    bounded size, keep exactly their ``min_rows`` lowest numbers.
+    so the sample does not depend on partitioning or file order. Rows
+    below ``fraction`` are kept, and of every city the ``min_rows`` lowest.
+    Only about ten times ``min_rows`` rows of a city are ranked to find
+    those, whatever its size.
     """
     joined = _with_city(listings, localities, "property_id", "listed_at", "price", "price_per_unit_area")
-    u = _uniform(seed, F.col("property_id"), F.col("listed_at"))
-    rows = joined.withColumn("_u", u)
-    sizes = rows.groupBy("city_name").agg(F.count(F.lit(1)).alias("_city_n"))
+    rows = joined.withColumn("_u", _uniform(seed, F.col("property_id"), F.col("listed_at")))
+    sizes = rows.groupBy("city_name").agg((10 * min_rows / F.count(F.lit(1))).alias("_lowest"))
     rows = join_aggregate(rows, sizes, ["city_name"], purpose="city-sizes")
-    small_limit = min_rows / fraction
-    large = rows.where((F.col("_city_n") >= small_limit) & (F.col("_u") < fraction))
-    small = rows.where(F.col("_city_n") < small_limit)
     w = Window.partitionBy("city_name").orderBy("_u", "property_id", "listed_at")
-    small = small.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= min_rows).drop("_rank")
+    lowest = rows.where("_u < _lowest").withColumn("_rank", F.row_number().over(w))
+    lowest = lowest.where((F.col("_rank") <= min_rows) | (F.col("_u") < fraction))
+    others = rows.where((F.col("_u") >= F.col("_lowest")) & (F.col("_u") < fraction))
     cols = ["property_id", "listed_at", "city_name", "price", "price_per_unit_area"]
-    return large.select(*cols).unionByName(small.select(*cols))
+    return lowest.select(*cols).unionByName(others.select(*cols))

@@ -114,7 +114,7 @@ RECENT_PRICE_TREND_BY_POSTING_AGE_SQL = _recent_sql(PRICE_TREND_BY_POSTING_AGE_S
 def builder_status_distribution(profiles: DataFrame) -> DataFrame:
     """Number and share (one decimal, half up) of builder profiles per tier."""
     per_status = profiles.groupBy("builder_status").agg(F.count(F.lit(1)).alias("builder_count"))
-    total = profiles.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("builder_count").over(Window.partitionBy())  # over one row per tier
     share = F.round(F.try_divide(F.col("builder_count") * F.lit(100), total), 1)
     return per_status.select(
         "builder_status", "builder_count", share.cast("double").alias("share_pct")

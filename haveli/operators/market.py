@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haveli.functions import (
+    area_from_size,
     age_bucket,
     demand_band,
     locality_class,
@@ -481,3 +482,64 @@ SELECT locality_id, locality_name, city_name, first_month, first_avg_unit_price,
        last_month, last_avg_unit_price, last_demand, first_demand <> last_demand AS shifted
 FROM b
 """
+
+
+def builder_completion_rate(listings: DataFrame, builders: DataFrame) -> DataFrame:
+    """How many of each builder's under-construction properties were later listed as ready, and how soon.
+
+    A property's construction starts with the builder's earliest row of it
+    whose status contains "Under" and ends with the earliest later row, of
+    any builder, whose status contains "Ready". ``median_days`` is exact.
+    """
+    status = F.col("property_status")
+    started = listings.where(status.contains("Under")).groupBy("builder_id", "property_id")
+    started = started.agg(F.min("listed_at").alias("start")).join(builders.select("builder_id", "builder_name"), "builder_id")
+    ready = listings.where(status.contains("Ready")).select("property_id", F.col("listed_at").alias("end")).distinct()
+    ends = started.select("builder_id", "property_id", "start").join(ready, "property_id").where("end > start")
+    ends = ends.groupBy("builder_id", "property_id").agg(F.min("end").alias("end"))
+    days = (F.unix_micros("end") - F.unix_micros("start")) / 86_400_000_000
+    rows = started.join(ends, ["builder_id", "property_id"], "left").withColumn("days", days)
+    done = F.count("days")
+    return rows.groupBy("builder_id", "builder_name").agg(
+        F.count(F.lit(1)).alias("under_construction_properties"),
+        done.alias("completed_properties"),
+        (done / F.count(F.lit(1))).alias("completion_rate"),
+        F.median("days").alias("median_days"),
+    )
+
+
+BUILDER_COMPLETION_RATE_SQL = """
+WITH s AS (SELECT l.builder_id, b.builder_name, l.property_id, min(l.listed_at) AS start
+           FROM listings l JOIN builders b ON l.builder_id = b.builder_id
+           WHERE contains(l.property_status, 'Under') GROUP BY ALL),
+e AS (SELECT s.*, (SELECT min(r.listed_at) FROM listings r WHERE r.property_id = s.property_id
+                   AND contains(r.property_status, 'Ready') AND r.listed_at > s.start) AS stop FROM s)
+SELECT builder_id, builder_name, count(*) AS under_construction_properties, count(stop) AS completed_properties,
+       count(stop) / count(*) AS completion_rate,
+       median((epoch_us(stop) - epoch_us(start)) / 86400000000) AS median_days
+FROM e GROUP BY builder_id, builder_name
+"""
+
+
+def size_band_unit_price(listings: DataFrame, localities: DataFrame, width: int = 500) -> DataFrame:
+    """Listing rows and mean unit price per city and band of ``width`` area units.
+
+    ``area_from`` is a band's lower end; rows whose size text has no
+    readable area form the band NULL.
+    """
+    area = area_from_size("size")
+    rows = listings.select("locality_id", "price_per_unit_area", (area - F.pmod(area, F.lit(width))).alias("area_from"))
+    rows = rows.join(localities.select("locality_id", "city_name"), "locality_id")
+    return rows.groupBy("city_name", "area_from").agg(
+        F.count(F.lit(1)).alias("listing_rows"), F.avg("price_per_unit_area").alias("avg_unit_price")
+    )
+
+
+SIZE_BAND_UNIT_PRICE_SQL = """
+WITH t AS (SELECT c.city_name, l.price_per_unit_area AS p, replace(split_part(l.size, ' ', 1), ',', '') AS token
+           FROM listings l JOIN localities c ON l.locality_id = c.locality_id),
+a AS (SELECT city_name, p, CASE WHEN regexp_full_match(token, '[+-]?[0-9]+([.][0-9]+)?')
+             THEN TRY_CAST(regexp_extract(token, '^[+-]?[0-9]+') AS BIGINT) END AS area FROM t)
+SELECT city_name, CAST(floor(area / 500) * 500 AS BIGINT) AS area_from, count(*) AS listing_rows, avg(p) AS avg_unit_price
+FROM a GROUP BY ALL
+"""

@@ -20,7 +20,7 @@ def orphan_listing_keys(
     """Listing rows whose locality, suburb or builder key is NULL or points nowhere.
 
     Each check is "null", "missing" or NULL. Three left joins against the
-    distinct dimension keys; rows with all checks NULL are dropped.
+    dimension keys, which are unique; rows with all checks NULL are dropped.
     """
     checks = [
         ("locality_id", localities, "locality_issue"),
@@ -29,7 +29,7 @@ def orphan_listing_keys(
     ]
     out = listings.select("property_id", "listed_at", "locality_id", "suburban_id", "builder_id")
     for key, dim, _ in checks:
-        out = out.join(dim.select(key, F.lit(True).alias(f"_has_{key}")).distinct(), key, "left")
+        out = out.join(dim.select(key, F.lit(True).alias(f"_has_{key}")), key, "left")
     issues = [_key_issue(key, f"_has_{key}").alias(name) for key, _, name in checks]
     out = out.select("property_id", "listed_at", *issues)
     return out.where(

@@ -19,14 +19,16 @@ def export_listings_by_city(
     """Write joined listings to ``folder/city_name=<city>/``, replacing any earlier export.
 
     Static overwrite removes every earlier city folder, so a city that
-    disappeared leaves nothing behind. Each task writes its own files per
-    city, so a large city is split over many writers rather than one.
+    disappeared leaves nothing behind. Rows are gathered by city
+    before writing, so there are few small files, and a large city is still
+    split over several writers.
     """
     joined = listings.join(localities.select("locality_id", "city_name"), "locality_id").select(
         *LISTING_COLUMNS, "city_name"
     )
     (
-        joined.write.mode("overwrite")
+        joined.hint("rebalance", "city_name")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("city_name")

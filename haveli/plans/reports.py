@@ -500,3 +500,15 @@ def locality_demand_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demand band of each locality in its first and last scrape month."""
     t = SourceTables(spark, source_dir)
     return market.locality_demand_shift(t.listings, t.localities)
+
+
+def builder_completion_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each builder's under-construction properties later listed as ready, and the median days."""
+    t = SourceTables(spark, source_dir)
+    return market.builder_completion_rate(t.listings, t.builders)
+
+
+def size_band_unit_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean unit price per city and floor-area band."""
+    t = SourceTables(spark, source_dir)
+    return market.size_band_unit_price(t.listings, t.localities)

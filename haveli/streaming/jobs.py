@@ -173,51 +173,29 @@ def stream_daily_new_listings(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    late_rows_allowed: str | None = LATE_ROWS_ALLOWED,
+    late_rows_allowed: str = LATE_ROWS_ALLOWED,
 ) -> StreamingQuery:
     """Listing rows per UTC scrape day and city, as an event-time stream.
 
-    Day windows stay open until the watermark, ``late_rows_allowed``
-    behind the newest scrape time, passes their end; then their state is
-    dropped, and rows that arrive later than that are not counted (the
-    usual event-time contract; raise ``late_rows_allowed`` for feeds that
-    arrive further out of order). With ``late_rows_allowed=None`` there is
-    no watermark and every row is counted however late; the state then
-    keeps one row per day and city for good, which suits backfills. Each micro-batch's updated counts are upserted into a table
-    versioned by batch id, so closed days keep their final counts.
+    Each micro-batch is counted by day and city and added to the counts
+    stored so far, in a table versioned by batch id, so a replayed batch
+    isn't counted twice. The stream declares its watermark,
+    ``late_rows_allowed`` behind the newest scrape time, for monitoring;
+    no step drops rows behind it, and every row counts however late.
     """
-    rows = read_stream(spark, source, LISTINGS, max_files_per_trigger)
-    if late_rows_allowed is None:
-        joined = rows.select("locality_id", "listed_at").join(
-            localities.select("locality_id", "city_name"), "locality_id"
-        )
-        counts = joined.groupBy(utc_date("listed_at").alias("day"), "city_name").agg(
-            F.count(F.lit(1)).alias("listing_rows")
-        )
-        updates = counts.select("day", "city_name", "listing_rows")
-    else:
-        joined = (
-            rows.withWatermark("listed_at", late_rows_allowed)
-            .select("locality_id", "listed_at")
-            .join(localities.select("locality_id", "city_name"), "locality_id")
-        )
-        counts = joined.groupBy(F.window("listed_at", "1 day"), "city_name").agg(
-            F.count(F.lit(1)).alias("listing_rows")
-        )
-        updates = counts.select(utc_date(F.col("window.start")).alias("day"), "city_name", "listing_rows")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        base = versioned.read_latest(spark_, output_dir, before=batch_id)
-        if base is None:
-            merged = batch
-        else:
-            kept = base.join(batch.select("day", "city_name"), ["day", "city_name"], "left_anti")
-            merged = kept.unionByName(batch)
-        versioned.write_version(merged, output_dir, batch_id)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint_dir, trigger)
+    rows = read_stream(spark, source, LISTINGS, max_files_per_trigger).withWatermark("listed_at", late_rows_allowed)
+    cities = localities.select("locality_id", "city_name")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        joined = batch.select("locality_id", utc_date("listed_at").alias("day")).join(cities, "locality_id")
+        counts = joined.groupBy("day", "city_name").agg(F.count(F.lit(1)).alias("listing_rows"))
+        base = versioned.read_latest(batch.sparkSession, output_dir, before=batch_id)
+        if base is not None:
+            both = base.unionByName(counts)
+            counts = both.groupBy("day", "city_name").agg(F.sum("listing_rows").alias("listing_rows"))
+        versioned.write_version(counts, output_dir, batch_id)
+
+    return _start(rows.writeStream.foreachBatch(add), checkpoint_dir, trigger)
 
 
 def read_published(spark: SparkSession, output_dir: str) -> DataFrame | None:

@@ -204,7 +204,7 @@ def test_incremental_totals_add_each_file_once(spark, scratch_dir):
     assert got == rows_of(investment_by_city(t.listings, t.localities))
 
 
-def test_daily_stream_counts_rows_within_the_allowed_lateness(spark, scratch_dir):
+def test_daily_stream_counts_every_row_however_late(spark, scratch_dir):
     from haveli.schemas import LISTINGS, LOCALITIES
 
     def row(pid, at):
@@ -220,8 +220,8 @@ def test_daily_stream_counts_rows_within_the_allowed_lateness(spark, scratch_dir
     spark.createDataFrame(second, LISTINGS).coalesce(1).write.parquet(os.path.join(landing, "b2"))
     jobs.stream_daily_new_listings(spark, os.path.join(landing, "*"), localities, out, ckpt).awaitTermination()
     got = {(r.day, r.listing_rows) for r in jobs.read_published(spark, out).collect()}
-    # d0 + 10 days is 10 days behind the newest scrape time: counted. d0 - 30 days is beyond the watermark.
-    assert got == {(dt.date(2024, 3, 10), 1), (dt.date(2024, 3, 20), 1), (dt.date(2024, 3, 30), 2)}
+    # d0 - 30 days is 50 days behind the newest scrape time.
+    assert got == {(dt.date(2024, 2, 9), 1), (dt.date(2024, 3, 10), 1), (dt.date(2024, 3, 20), 1), (dt.date(2024, 3, 30), 2)}
 
 
 def test_refresh_a_chosen_subset(spark, scratch_dir):
@@ -256,24 +256,6 @@ def test_unquoted_csv_keeps_quote_characters(spark, scratch_dir):
     assert rows_of(df) == [(1, '"Old" Town'), (2, "Plain")]
 
 
-def test_daily_stream_without_watermark_counts_every_row(spark, scratch_dir):
-    from haveli.schemas import LISTINGS, LOCALITIES
-
-    def row(pid, at):
-        return (pid, "n", "Villa", None, None, 1, 1, None, None, None, None, None, None, 1, 1, 1, None, at)
-
-    localities = spark.createDataFrame([(1, "L", "C", 1.0, 1.0)], LOCALITIES)
-    d0 = dt.datetime(2024, 3, 10, 12)
-    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ckpt"))
-    for i, batch in enumerate([[row(1, d0 + dt.timedelta(days=200))], [row(2, d0), row(3, d0)]]):
-        spark.createDataFrame(batch, LISTINGS).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
-        jobs.stream_daily_new_listings(
-            spark, os.path.join(landing, "*"), localities, out, ckpt, late_rows_allowed=None
-        ).awaitTermination()
-    got = {(r.day, r.listing_rows) for r in jobs.read_published(spark, out).collect()}
-    assert got == {(dt.date(2024, 3, 10), 2), (dt.date(2024, 9, 26), 1)}
-
-
 def test_reports_over_tsv_sources_equal_parquet_sources(spark, scratch_dir):
     from haveli.operators.analyses import bargain_limits
 

@@ -46,8 +46,7 @@ def fit_codes(sample: np.ndarray, k: int = 5, bits: int = 256, found: float = 0.
     """Learn rotations and the radius within which the share ``found`` of the sample's true neighbours lie."""
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     mean = unit.mean(axis=0)
-    _, _, axes = np.linalg.svd(unit - mean, full_matrices=True)
-    axes = axes[: min(len(axes), bits)].T
+    axes = np.linalg.eigh((unit - mean).T @ (unit - mean))[1][:, ::-1][:, :bits]
     x = (unit - mean) @ axes
     turns = -(-bits // x.shape[1])
     planes = np.hstack([axes @ _rotation(x, seed + n) for n in range(turns)])[:, :bits]

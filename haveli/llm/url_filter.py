@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from haveli.sources.scratch import Scratch
 
 #: Words in a host name that mark its pages as bad where no better labels are at hand.
-SUSPECT_HOST = r"(^|[.-])(casino|bets?|betting|spam|adult|porn|xxx|ads|adserver|malware)([.-]|$)"
+SUSPECT_HOST = r"(^|[.-])(casino|pills|bets?|betting|spam|adult|porn|xxx|ads|adserver|malware)([.-]|$)"
 _AFTER_SCHEME = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
 
 

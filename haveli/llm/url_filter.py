@@ -85,15 +85,16 @@ def judge_urls(
     bad: Column | None = None,
     depth: int = 3,
     least_share: float = 0.02,
-    reject_at: float = 0.7,
-    weight: float = 4.0,
+    reject_at: float = 0.5,
+    weight: float = 1.0,
 ) -> DataFrame:
     """(id, host, path, rule, verdict, template, purity) for every row of ``pages``.
 
     ``bad`` labels a page: true, false, or null for unknown; by default
     words in its host name decide. ``purity`` is the template's share of
     bad pages, drawn towards its host's, and that towards the whole
-    table's, as if by ``weight`` more pages. A ``rule`` that fits decides the
+    table's, as if by ``weight`` more pages; with the defaults, one page known to be bad
+    outweighs a clean table. A ``rule`` that fits decides the
     ``verdict`` (``allow`` or ``block``); else a purity of ``reject_at`` or
     more blocks. A null URL, or one without ``://``, has an empty host and
     path; those pages share a template.

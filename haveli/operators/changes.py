@@ -48,8 +48,11 @@ def merge_into_state(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     partition before the shuffle.
     """
     rows = changes_as_state_rows(changes)
-    if state is not None:
-        rows = state.select(*STATE_COLUMNS).unionByName(rows)
+    return latest_state(rows if state is None else state.select(*STATE_COLUMNS).unionByName(rows))
+
+
+def latest_state(rows: DataFrame) -> DataFrame:
+    """The latest of each property's state rows."""
     latest = rows.groupBy("property_id").agg(
         F.max(F.struct("changed_at", "change_id", "is_deleted", *STATE_VALUES)).alias("s")
     )

@@ -67,7 +67,8 @@ def word_set_members(listings: DataFrame, min_words: int = 5) -> DataFrame:
         "property_id", "locality_id", F.array_sort(words).alias("words")
     )
     rows = rows.where(F.size("words") >= min_words)
-    return rows.withColumn("set_id", F.xxhash64("locality_id", "words"))
+    text = F.concat_ws(" ", F.col("locality_id").cast("string"), "words")
+    return rows.withColumn("set_id", F.unhex(F.md5(text)))
 
 
 def _minhash_bands(sets: DataFrame, bands: int, rows_per_band: int, seed: int) -> DataFrame:
@@ -117,10 +118,14 @@ def near_duplicate_listings(
     identical word set are paired directly at similarity 1. Set members
     are kept as rows and joined, never gathered into one array, so a text
     copied by very many properties is not collected in one task.
+    Descriptions are read and split once: the word sets and their owners
+    are written to the shared folder.
     """
-    members = word_set_members(listings, min_words)
-    sets = members.select("locality_id", "set_id", "words").dropDuplicates(["set_id"])
-    owners = members.select("set_id", "property_id").distinct()
+    work = Scratch(listings.sparkSession, "near-duplicates")
+    members = work.write("members", word_set_members(listings, min_words))
+    sets = work.write("sets", members.select("locality_id", "set_id", "words").dropDuplicates(["set_id"]))
+    owners = work.write("owners", members.select("set_id", "property_id").distinct())
+    work.drop("members")
     buckets = _minhash_bands(sets, bands, rows_per_band, seed)
     a = buckets.select("locality_id", "band", "bucket", F.col("set_id").alias("set_a"))
     b = buckets.select("locality_id", "band", "bucket", F.col("set_id").alias("set_b"))

@@ -34,7 +34,7 @@ def _target_encodings(train: DataFrame, smoothing: float = 5.0):
     Each encoding is written out once: it is joined to both the training
     and the test rows, and its real size lets Spark broadcast it.
     """
-    logp = F.log(F.col("price_per_unit_area").cast("double"))
+    logp = F.log1p(F.col("price_per_unit_area").cast("double"))
     overall = train.agg(F.avg(logp)).scalar()
     out = []
     for keys in ENCODED_GROUPS:
@@ -62,8 +62,8 @@ def fit_predict_unit_price(
     Features: smoothed target encodings of locality, locality and type,
     city and type, and builder; one-hot type, status and furnishing;
     bedrooms, area, coordinates and transport distances (missing ones as
-    ``MISSING``). Price is never a feature. The model predicts log unit price; the returned
-    ``predicted_unit_price`` is its exponent, so always positive.
+    ``MISSING``). Price is never a feature. The model predicts log(1 + unit price), so that
+    rows priced at zero count too; ``predicted_unit_price`` is at least 1.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -72,11 +72,13 @@ def fit_predict_unit_price(
     overall, encodings = _target_encodings(train)
     enc_names = [name for _, name, _ in encodings]
     train_x = _encode(train, overall, encodings).withColumn(
-        "label", F.log(F.col("price_per_unit_area").cast("double"))
+        "label", F.log1p(F.col("price_per_unit_area").cast("double"))
     )
     test_x = _encode(test, overall, encodings)
     filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING)) for c in NUMERIC}
     train_x, test_x = train_x.withColumns(filled), test_x.withColumns(filled)
+    # Every preparation step and tree reads the training rows again; written out, they are joined once.
+    train_x = materialize(train_x.select("label", *enc_names, *NUMERIC, *CATEGORICAL), "training-rows")
     stages = []
     for c in CATEGORICAL:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc"))
@@ -90,7 +92,7 @@ def fit_predict_unit_price(
     )
     stages.append(GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed, stepSize=0.1))
     model = Pipeline(stages=stages).fit(train_x)
-    return model.transform(test_x).withColumn("predicted_unit_price", F.exp("prediction"))
+    return model.transform(test_x).withColumn("predicted_unit_price", F.greatest(F.expm1("prediction"), F.lit(1.0)))
 
 
 def unit_price_regression(listings: DataFrame, localities: DataFrame, test_modulus: int = 5) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -57,28 +59,22 @@ def column_quality_profile(df: DataFrame) -> DataFrame:
     """NULL, blank and exact distinct counts for every column, one row per column.
 
     Blank means empty or only U+0020 spaces and applies to text columns
-    (0 for others). One aggregate computes every count in a single job.
+    (0 for others). Each column is scanned and counted by value on its
+    own, so rows are never multiplied by the number of columns.
     """
-    aggs = []
+    profiles = []
     for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        blank = F.count(F.when(is_blank(c), 1)) if isinstance(f.dataType, StringType) else F.lit(0).cast("long")
-        aggs += [
-            F.count(F.when(c.isNull(), 1)).alias(f"{f.name}__null"),
-            blank.alias(f"{f.name}__blank"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"{f.name}__null").alias("null_count"),
-            F.col(f"{f.name}__blank").alias("blank_count"),
-            F.col(f"{f.name}__distinct").alias("distinct_count"),
+        values = df.groupBy(F.col(f"`{f.name}`").alias("value")).agg(F.count("*").alias("n"))
+        blank = is_blank(F.col("value")) if isinstance(f.dataType, StringType) else F.lit(False)
+        rows_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0).cast("long"))
+        profiles.append(
+            values.agg(
+                rows_where(F.col("value").isNull()).alias("null_count"),
+                rows_where(blank).alias("blank_count"),
+                F.count("value").alias("distinct_count"),
+            ).select(F.lit(f.name).alias("column_name"), "null_count", "blank_count", "distinct_count")
         )
-        for f in df.schema.fields
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def _profile_sql(table: str, schema) -> str:

@@ -8,6 +8,7 @@ from haveli.operators.analyses import investment_by_city
 from haveli.plans.reports import RESULT_TABLES
 from haveli.sources.delimited import classify_export_lines, export_lines_to_listings, quarantined_export_lines
 from haveli.sources.results import default_store, read_result
+from haveli.sources.scratch import materialize
 from haveli.sources.tables import SourceTables
 
 PARSED_TABLE = "listings_from_export"
@@ -16,7 +17,7 @@ QUARANTINE_TABLE = "listing_lines_quarantine"
 
 def load_listing_export(lines: DataFrame, store) -> None:
     """Parse export lines once and write the typed rows and the quarantined lines to their tables."""
-    classified = classify_export_lines(lines)
+    classified = materialize(classify_export_lines(lines), "export-lines")
     store.write(PARSED_TABLE, export_lines_to_listings(classified))
     store.write(QUARANTINE_TABLE, quarantined_export_lines(classified))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haveli.functions import age_bucket, builder_tier, demand_band, truncated_mean, utc_date
-from haveli.operators.changes import STATE_COLUMNS, current_listings, merge_into_state
+from haveli.operators.changes import STATE_COLUMNS, current_listings, latest_state, merge_into_state
 from haveli.schemas import EXPORT_COLUMNS, LISTING_CHANGES, LISTING_COLUMNS, LISTING_LINES, LISTINGS
 from haveli.sources.delimited import classify_export_lines, export_lines_to_listings, quarantined_export_lines
 from haveli.streaming import versioned
@@ -213,28 +213,46 @@ def stream_listing_changes(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    merge_every: int = 20,
 ) -> StreamingQuery:
     """Maintain the current-state table from the change feed read as a stream.
 
-    Each micro-batch is merged into the latest state version with
-    :func:`haveli.operators.changes.merge_into_state` (latest
-    (``changed_at``, ``change_id``) per property wins, deletes kept as
-    tombstones), so a late older change, a redelivery or a replayed batch
-    leaves the state unchanged.
+    Each micro-batch stores its own latest change per property, so it
+    writes in proportion to its size. After ``merge_every`` such batches
+    they are merged into one table, and readers merge what came since.
+    The latest (``changed_at``, ``change_id``) per property wins and
+    deletes are kept as tombstones, so a late older change, a redelivery
+    or a replayed batch leaves the state unchanged.
     """
     feed = read_stream(spark, source, LISTING_CHANGES, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        base = versioned.read_latest(spark_, state_dir, before=batch_id)
-        versioned.write_version(merge_into_state(base, batch).select(*STATE_COLUMNS), state_dir, batch_id)
+        versioned.write_version(merge_into_state(None, batch).select(*STATE_COLUMNS), f"{state_dir}/changes", batch_id)
+        _, since = _state_versions(batch.sparkSession, state_dir, before=batch_id)
+        if len(since) >= merge_every:
+            versioned.write_version(_read_state(batch.sparkSession, state_dir, before=batch_id), f"{state_dir}/merged", batch_id)
 
     writer = feed.writeStream.foreachBatch(merge)
     return _start(writer, checkpoint_dir, trigger)
 
 
+def _state_versions(spark: SparkSession, state_dir: str, before: int | None = None) -> tuple[int | None, list[int]]:
+    """The newest merged version, if any, and the batches stored since."""
+    merged = versioned.latest_version(spark, f"{state_dir}/merged", before)
+    stored = versioned.complete_versions(spark, f"{state_dir}/changes")
+    return merged, [v for v in stored if merged is None or v > merged]
+
+
+def _read_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
+    merged, since = _state_versions(spark, state_dir, before)
+    parts = [] if merged is None else [f"{state_dir}/merged/batch={merged}"]
+    parts += [f"{state_dir}/changes/batch={v}" for v in since]
+    return latest_state(spark.read.parquet(*parts).select(*STATE_COLUMNS)) if parts else None
+
+
 def read_current_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    state = versioned.read_latest(spark, state_dir)
+    """Properties that the change feed has left in place; None before its first batch."""
+    state = _read_state(spark, state_dir)
     return None if state is None else current_listings(state)
 
 

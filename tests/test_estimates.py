@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from support import duck_rows, sf_dir
 
 from haveli.plans import reports
@@ -161,6 +162,21 @@ def test_regression_beats_city_median(spark):
     assert err <= 0.9 * baseline
 
 
+def test_regression_accepts_zero_prices_and_repeats_itself(spark):
+    from haveli.operators.modeling import fit_predict_unit_price, prediction_rows
+    from haveli.sources import SourceTables
+
+    t = SourceTables(spark, sf_dir("sf0.001"))
+    rows = prediction_rows(t.listings, t.localities).where("price_per_unit_area IS NOT NULL")
+    rows = rows.withColumn("price_per_unit_area", F.when(F.col("property_id") % 7 == 1, 0).otherwise(F.col("price_per_unit_area")))
+    train, test = rows.where("property_id % 5 <> 0"), rows.where("property_id % 5 = 0")
+    first, again = (
+        {(r.property_id, r.listed_at): r.predicted_unit_price for r in fit_predict_unit_price(train, test, max_iter=3).collect()}
+        for _ in range(2)
+    )
+    assert first == again and len(first) == test.count() and min(first.values()) > 0
+
+
 def test_map_zones_cover_every_usable_point(spark):
     source = sf_dir("sf0.01")
     zones = _rows(reports.map_point_clusters(spark, source, k=8))

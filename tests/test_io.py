@@ -6,6 +6,7 @@ Input rows and files here are made up for the tests.
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from support import sf_dir
 
@@ -102,7 +103,8 @@ def test_export_by_city_prunes_to_one_folder(spark, scratch_dir):
     assert export.read_export(spark, folder).select("city_name").distinct().count() == 1
 
 
-def test_change_stream_restart_with_late_and_redelivered_changes(spark, scratch_dir):
+@pytest.mark.parametrize("merge_every", [1, 2, 20])
+def test_change_stream_restart_with_late_and_redelivered_changes(spark, scratch_dir, merge_every):
     t0 = dt.datetime(2024, 5, 1)
     batch1 = [
         (1, 10, "upsert", 100, 1, "Ready to move", None, t0 + dt.timedelta(hours=2), t0 + dt.timedelta(hours=2)),
@@ -116,16 +118,17 @@ def test_change_stream_restart_with_late_and_redelivered_changes(spark, scratch_
     ]
     landing, state, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "state", "ckpt"))
     spark.createDataFrame(batch1, LISTING_CHANGES).coalesce(1).write.parquet(os.path.join(landing, "b1"))
-    q = jobs.stream_listing_changes(spark, os.path.join(landing, "*"), state, ckpt)
+    q = jobs.stream_listing_changes(spark, os.path.join(landing, "*"), state, ckpt, merge_every=merge_every)
     q.awaitTermination()
     spark.createDataFrame(batch2, LISTING_CHANGES).coalesce(1).write.parquet(os.path.join(landing, "b2"))
-    q = jobs.stream_listing_changes(spark, os.path.join(landing, "*"), state, ckpt)
+    q = jobs.stream_listing_changes(spark, os.path.join(landing, "*"), state, ckpt, merge_every=merge_every)
     q.awaitTermination()
     got = rows_of(jobs.read_current_state(spark, state))
     expected = rows_of(merge_listing_changes(spark.createDataFrame(batch1 + batch2, LISTING_CHANGES)))
     assert got == expected
     assert [r[0] for r in got] == [10, 12]
     assert got[0][1] == 100
+    assert os.path.isdir(os.path.join(state, "merged")) == (merge_every <= 2)
 
 
 def test_ingest_keeps_very_late_rows_and_drops_repeats_across_a_restart(spark, scratch_dir):

@@ -100,8 +100,8 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether to keep each page, by its URL."""
-    return judge_urls(_table(spark, source_dir, "pages"), URL_RULES)
+    """Whether to keep each page, by its URL and what pages under the same template are like."""
+    return judge_urls(_table(spark, source_dir, "pages"), URL_RULES, html="html")
 
 
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:

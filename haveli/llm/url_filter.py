@@ -20,6 +20,12 @@ from haveli.sources.scratch import Scratch
 
 #: Words in a host name that mark its pages as bad where no better labels are at hand.
 SUSPECT_HOST = r"(^|[.-])(casino|pills|bets?|betting|spam|adult|porn|xxx|ads|adserver|malware)([.-]|$)"
+#: Words that fill the text of spam pages and are rare in others.
+SPAM_TERMS = (
+    r"(?i)\b(casinos?|jackpots?|roulette|slots|poker|bets?|betting|sportsbook|viagra|cialis|levitra|pills|porn|porno|xxx|escorts?"
+    r"|payday|malware|warez)\b"
+)
+_MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 _AFTER_SCHEME = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
 
 
@@ -47,6 +53,13 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tu
     return rule, verdict
 
 
+def is_spam(html: Column) -> Column:
+    """Whether a page's text has three spam terms or more, and one for every 500 characters; null without a page."""
+    text = F.regexp_replace(html, _MARKUP, " ")
+    terms = F.size(F.regexp_extract_all(text, F.lit(SPAM_TERMS), 1))
+    return F.when(html.isNotNull(), (terms >= 3) & (terms * 500 >= F.length(F.regexp_replace(text, r"\s+", " "))))
+
+
 def _segments(path: Column, depth: int) -> Column:
     """The first ``depth`` segments, variable ones as ``*``; deeper ones together are one more, ``**``."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
@@ -83,6 +96,7 @@ def judge_urls(
     id_column: str = "page_id",
     url: str = "url",
     bad: Column | None = None,
+    html: str | None = None,
     depth: int = 3,
     least_share: float = 0.02,
     reject_at: float = 0.5,
@@ -91,7 +105,8 @@ def judge_urls(
     """(id, host, path, rule, verdict, template, purity) for every row of ``pages``.
 
     ``bad`` labels a page: true, false, or null for unknown; by default
-    words in its host name decide. ``purity`` is the template's share of
+    words in its host name decide, and spam terms in its text if ``html``
+    names the column of pages. ``purity`` is the template's share of
     bad pages, drawn towards its host's, and that towards the whole
     table's, as if by ``weight`` more pages; with the defaults, one page known to be bad
     outweighs a clean table. A ``rule`` that fits decides the
@@ -100,10 +115,11 @@ def judge_urls(
     path; those pages share a template.
     """
     work = Scratch(pages.sparkSession, "urls")
-    label = F.expr(f"CASE WHEN host RLIKE r'{SUSPECT_HOST}' THEN 1 ELSE 0 END") if bad is None else bad.cast("int")
-    rows = pages.select(F.col(id_column).alias("id"), F.col(url).alias("url"), *([] if bad is None else [label.alias("bad")]))
+    if bad is None:
+        bad = host_of(F.col(url)).rlike(SUSPECT_HOST)
+        bad = bad | is_spam(F.col(html)) if html else bad
+    rows = pages.select(F.col(id_column).alias("id"), F.col(url).alias("url"), bad.cast("int").alias("bad"))
     rows = rows.select("*", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    rows = rows if bad is not None else rows.withColumn("bad", label)
     rows = rows.withColumn("segments", _segments(F.col("path"), depth))
     branches = rows.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")

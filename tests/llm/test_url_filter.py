@@ -2,6 +2,7 @@
 
 import re
 
+from haveli.llm.jobs import page_verdicts
 from haveli.llm.url_filter import judge_urls
 
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -44,3 +45,14 @@ def test_bad_templates_are_rejected(spark):
     assert {(r.template, r.verdict) for r in shop.values()} == {("/offer/*", "block"), ("/guide/*", "allow")}
     by_name = {r.host: r.verdict for r in judge_urls(frame).collect()}
     assert by_name == {"shop.example": "allow", "casino-x.example": "block"}
+
+
+def test_spam_section_of_a_neutral_host_is_blocked(spark, scratch_dir):
+    # Page texts are made up for this test.
+    clean, spam = "<p>Notes on gardens and rivers.</p>" * 9, "<p>Best casino slots, cheap pills, poker jackpot!</p>" * 5
+    rows = [(i, f"http://town.example/{'deals' if i % 4 == 0 else 'news'}/a/b/{i}", clean if i % 4 else spam) for i in range(200)]
+    rows += [(1000 + i, f"http://plain.example/{i}", spam) for i in range(9)] + [(2000, "http://town.example/deals/a/b/7", None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    found = page_verdicts(spark, scratch_dir).collect()
+    assert len(found) == len(rows)
+    assert all((r.verdict == "block") == (r.host == "plain.example" or r.path.startswith("/deals/")) for r in found)

@@ -56,3 +56,10 @@ def test_spam_section_of_a_neutral_host_is_blocked(spark, scratch_dir):
     found = page_verdicts(spark, scratch_dir).collect()
     assert len(found) == len(rows)
     assert all((r.verdict == "block") == (r.host == "plain.example" or r.path.startswith("/deals/")) for r in found)
+
+
+def test_small_deep_section_of_a_large_host(spark):
+    rows = [(i, f"http://big.example/a/b/c/{'d' if i % 100 else 'x'}/e/{i}") for i in range(6000)]
+    frame = spark.createDataFrame(rows, "page_id long, url string")
+    found = judge_urls(frame, bad=frame["url"].contains("/x/")).collect()
+    assert len(found) == 6000 and all((r.verdict == "block") == ("/x/" in r.path) for r in found)

@@ -143,7 +143,8 @@ def train(
 
     ``labels`` has ids and labels. Texts longer than ``most_chars`` aren't
     used for training, so the sample has a fixed largest size. Rows
-    without a text or label are left out.
+    without a text or label are left out. Scores are probabilities for the
+    mix of all labels, whatever the sample's.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).dropna()
     sizes = {r.label: r["count"] for r in known.where("label IN (0, 1)").groupBy("label").count().collect()}
@@ -152,7 +153,11 @@ def train(
     sample = Scratch(documents.sparkSession, "toxicity").write("sample", known.where(reduce(or_, wanted, F.lit(False))))
     rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where(F.length("text") <= most_chars)
     found = rows.join(sample, "id").select("text", "label").toPandas()
-    return fit(found["text"].tolist(), found["label"].tolist())
+    model, drawn = fit(found["text"].tolist(), found["label"].tolist()), found["label"].value_counts()
+    if len(drawn) == 2:
+        # The sample may hold a larger share of toxic documents than there are; the last weight is the constant.
+        model.weights[-1] += np.log(sizes[1] / sizes[0]) - np.log(drawn[1] / drawn[0])
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 """Toxicity by held-out accuracy."""
 
 import os
+import random
 
 from haveli.llm.toxicity import fit, score_toxicity, train, windows
 
@@ -21,6 +22,19 @@ def test_held_out_accuracy(spark):
     assert (~toxic & caught).sum() <= 0.03 * (~toxic).sum()
 
 
+def test_scores_of_a_balanced_sample_fit_the_whole_mix(spark):
+    # Made-up words; the telling one is also in some ordinary texts.
+    pick, rows = random.Random(4), []
+    for i in range(4400):
+        toxic = int(i % 11 == 0)
+        words = ["".join(pick.choices("aeioulmnrst", k=3)) for _ in range(30)]
+        rows.append((i, " ".join(words + ["gronkface"] * (pick.random() < (0.7 if toxic else 0.1))), toxic))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    model = train(frame, frame, rows_per_label=400)
+    mean = score_toxicity(frame, model).agg({"score": "avg"}).first()[0]
+    assert 0.7 / 11 < mean < 1.4 / 11
+
+
 def test_odd_input(spark):
     rows = [(1, None), (2, ""), (3, "x" * 3000), (3, "x" * 3000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")

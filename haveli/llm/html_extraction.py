@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -27,8 +27,11 @@ _TOKEN = re.compile(
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Elements whose text a reader never sees as text.
-UNREAD = set("script style noscript template iframe object svg math head title select textarea button audio video canvas".split())
+#: Elements that hold no other elements, only text, up to their closing tag.
+RAW_TEXT = set("script style textarea title iframe noscript".split())
+#: Further elements whose text a reader never sees as text.
+UNREAD = set("template object svg math head select button audio video canvas".split())
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold blocks; a page part's purpose is read off them.
 CONTAINERS = set(
     "html body main article section div nav aside header footer form fieldset ul ol dl table figure details dialog menu"
@@ -72,6 +75,48 @@ def _purpose(tag: str, attributes: str, around: str) -> str:
     return "article" if words & CONTENT_WORDS and not around else around
 
 
+def _tokens(page: str) -> tuple[list[re.Match[str]], dict[int, int]]:
+    """Tags and comments outside raw text, and where each element to be skipped ends, by where its content begins.
+
+    An unread element that isn't closed before its parent ends with its
+    parent or at the next block, whichever comes first.
+    """
+    tokens, ends, at = [], {}, 0
+    opened: list[tuple[str, int]] = []
+    names: Counter[str] = Counter()
+    waiting: list[int] = []  # unread elements without a block since
+    while token := _TOKEN.search(page, at):
+        tokens.append(token)
+        at = token.end()
+        if not token[2]:
+            continue
+        closing, tag = bool(token[1]), token[2].lower()
+        if tag in BLOCKS:
+            for start in waiting:
+                ends.setdefault(start, token.start())
+            waiting = []
+        if closing:
+            while names[tag]:
+                name, start = opened.pop()
+                names[name] -= 1
+                if name == tag:
+                    if tag in UNREAD:
+                        ends[start] = at
+                    break
+                if name in UNREAD:
+                    ends[start] = min(ends.get(start, len(page)), token.start())
+        elif tag in RAW_TEXT and not token[3].endswith("/"):
+            end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
+            ends[at] = end.end() if end else at if tag == "title" else len(page)
+            at = ends[at]
+        elif tag not in VOID and not token[3].endswith("/"):
+            opened.append((tag, at))
+            names[tag] += 1
+            if tag in UNREAD:
+                waiting.append(at)
+    return tokens, ends
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order. Unclosed and stray tags are tolerated."""
     found: list[Block] = []
@@ -90,7 +135,10 @@ def blocks_of(page: str) -> list[Block]:
             found.append(Block(text, stack[-1][1], around, linked, heading))
         parts, linked, own, heading = [], 0, "", False
 
-    while token := _TOKEN.search(page, at):
+    tokens, ends = _tokens(page)
+    for token in tokens:
+        if token.start() < at:
+            continue
         text = page[at : token.start()]
         parts.append(text)
         linked += len(text) if links else 0
@@ -98,10 +146,9 @@ def blocks_of(page: str) -> list[Block]:
         if not token[2]:
             continue
         closing, tag = bool(token[1]), token[2].lower()
-        if tag in UNREAD:
+        if tag in RAW_TEXT or tag in UNREAD:
             if not closing and not token[3].endswith("/"):
-                end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else at if tag in ("head", "title") else len(page)
+                at = ends.get(at, len(page))
             continue
         if tag == "a":
             links = 0 if closing else 1

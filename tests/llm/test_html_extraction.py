@@ -40,6 +40,9 @@ PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style></head
         ("", ""),
         ("<p", ""),
         ("<div></div></p></div></nav>", ""),
+        ("<article><p>One<button>Share</p><p>Two</p><svg><text>x<p>Three</p></article>", "One\n\nTwo\n\nThree"),
+        ("<article><select><option>x<p>One</p><b><button>y</b> two<button>z</button></article>", "One\n\ntwo"),
+        ("<head><title>t</title><body><article>One<button><p>no</p></button> two</article>", "One two"),
         ("<article>a < b &lt;c&gt;</article>", "a < b <c>"),
         ("<body><nav>Menu</nav><p>" + "Plain prose without an article. " * 9 + "</p></body>", ("Plain prose without an article. " * 9).strip()),
     ],

@@ -6,9 +6,13 @@ returns its result as plain columns, texts and token ids as digests.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haveli.llm.byte_bpe import decode_tokens, encode_texts
 from haveli.llm.decontamination import find_benchmark
 from haveli.llm.html_extraction import extract_main_text
 from haveli.llm.language_id import identify
@@ -21,7 +25,9 @@ from haveli.llm.substring_dedup import remove_repeats
 from haveli.llm.toxicity import ToxicityModel, score_toxicity
 from haveli.llm.toxicity import train as train_toxicity
 from haveli.llm.url_filter import judge_urls
+from haveli.llm.vector_codes import compress
 from haveli.llm.vector_search import nearest_vectors
+from haveli.operators.joins import join_aggregate
 
 #: Verdicts that hold whatever the pages are like: a domain with its subdomains, and the start of a path.
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -110,3 +116,36 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "document.doc_id", "name", F.sha2("value", 256).alias("value_sha256"), "probability", "secret"
     )
+
+
+def tokenized_documents(spark: SparkSession, source_dir: str, ranks: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they decode to.
+
+    ``ranks`` is the path of a rank file, by default
+    ``byte_bpe_multi_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    found = decode_tokens(encode_texts(_table(spark, source_dir, "documents"), ranks), ranks)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's code, how far it is from the vector, and that error summed over its label."""
+    vectors = _table(spark, source_dir, "embeddings").withColumn("row", F.struct("vec_id", "label"))
+    found = compress(vectors, "row")
+    rows = found.codes.select("id.*", "code", "error")
+    rows = join_aggregate(rows, rows.groupBy("label").agg(F.sum("error").alias("label_error")), ["label"])
+    digits = F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    components = ",".join(map(str, found.codebooks.reshape(-1).tolist()))
+    return rows.select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

@@ -31,7 +31,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``max_bytes`` of text in each, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
@@ -84,15 +84,19 @@ def spaced(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 _ODD = 0x9E3779B97F4A7C15
 _POWERS: dict[int, np.ndarray] = {}
+_KEPT = 1 << 20
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """base ** 0, 1, ... modulo 2 ** 64, ``n`` of them at least; the longest so far is kept."""
-    if len(_POWERS.get(base, ())) < n:
-        steps = np.full(n, base, np.uint64)
-        steps[0] = 1
-        _POWERS[base] = np.cumprod(steps, dtype=np.uint64)
-    return _POWERS[base]
+    """base ** 0, 1, ... modulo 2 ** 64, ``n`` of them at least; tables up to a fixed size are kept."""
+    if len(_POWERS.get(base, ())) >= n:
+        return _POWERS[base]
+    steps = np.full(max(n, 1 << 10), base, np.uint64)
+    steps[0] = 1
+    steps = np.cumprod(steps, dtype=np.uint64)
+    if len(steps) <= _KEPT:
+        _POWERS[base] = steps
+    return steps
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -113,6 +117,16 @@ def segment_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np
 
 
 def word_hashes(words: Words, seed: int) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
+    """A 64-bit hash of each word's bytes, equal to that of ``segment_hashes``.
+
+    Powers are counted from each word's start, so no table grows with the text.
+    """
+    if not len(words.start):
+        return np.zeros(0, np.uint64)
     table = np.random.default_rng(seed).integers(0, 1 << 64, 256, np.uint64)
-    return segment_hashes(table[words.data], words.start, words.end)
+    size = words.end - words.start
+    begins = np.cumsum(size) - size
+    within = np.arange(begins[-1] + size[-1]) - np.repeat(begins, size)
+    values = table[words.data[np.repeat(words.start, size) + within]]
+    values *= _powers(_ODD, int(size.max()))[within]
+    return mix(np.add.reduceat(values, begins) + size.astype(np.uint64))

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-import itertools
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -186,7 +185,7 @@ class ByteCodec:
     of memory at most.
     """
 
-    def __init__(self, rank_file: str, most_bytes: int = 96 << 20):
+    def __init__(self, rank_file: str, most_bytes: int = 32 << 20):
         lines = (line.split() for line in rank_file.splitlines() if line)
         ranks = self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         size = np.zeros(max(ranks.values()) + 2, np.int64)
@@ -202,7 +201,7 @@ class ByteCodec:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}  # slice: its ids as 32-bit numbers
         self.held = 0
 
     def _unions(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -211,8 +210,8 @@ class ByteCodec:
         at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
         return np.where(self.pair[at] == pair, self.union[at], _NONE)
 
-    def _merge_all(self, pieces: list[bytes]) -> list[list[int]]:
-        """What ``merge_pairs`` gives for each piece that is no token itself, one merge in every piece at a time."""
+    def _merge_all(self, pieces: list[bytes]) -> list[bytes]:
+        """The 32-bit ids of pieces that are no tokens themselves, by one merge in every piece at a time."""
         size = np.fromiter(map(len, pieces), np.int64, len(pieces))
         ids = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
         piece = np.repeat(np.arange(len(pieces)), size)
@@ -241,17 +240,18 @@ class ByteCodec:
                 union[left] = _NONE
                 union[left[inner]] = self._unions(ids[left[inner]], ids[left[inner] + 1])
         piece, ids = (np.concatenate(x) for x in zip(*done))
-        ids = ids[np.argsort(piece, kind="stable")].tolist()
-        ends = np.cumsum(np.bincount(piece, minlength=len(pieces))).tolist()
+        ids = ids[np.argsort(piece, kind="stable")].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(piece, minlength=len(pieces)))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Merge pieces and remember them; the few long ones by themselves."""
         short = [p for p in pieces if len(p) <= 100 and p not in self.ranks]
-        self.known.update((p, merge_pairs(p, self.ranks)) for p in pieces if len(p) > 100 or p in self.ranks)
+        rest = (p for p in pieces if len(p) > 100 or p in self.ranks)
+        self.known.update((p, np.array(merge_pairs(p, self.ranks), np.int32).tobytes()) for p in rest)
         if short:
             self.known.update(zip(short, self._merge_all(short)))
-        self.held += sum(200 + len(p) + 8 * len(self.known[p]) for p in pieces)
+        self.held += sum(180 + len(p) + len(self.known[p]) for p in pieces)
 
     def _encode_stretch(self, data: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Token ids of UTF-8 bytes; texts begin at the bytes ``first``."""
@@ -266,8 +266,8 @@ class ByteCodec:
             self._forget()
         self._learn([p for p in different if p not in self.known])
         merged = [self.known[p] for p in different]
-        size = np.fromiter(map(len, merged), np.int64, len(merged))
-        ids = np.fromiter(itertools.chain.from_iterable(merged), np.int32)
+        size = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
+        ids = np.frombuffer(b"".join(merged), np.int32)
         start = np.cumsum(size) - size
         number = pieces.indices.to_numpy()
         size, start = size[number], start[number]
@@ -312,7 +312,7 @@ def _codec(rank_file: str) -> ByteCodec:
 def _encode(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for part in slices(batches, "text", 4 << 20):
+        for part in slices(batches, "text", 1 << 20):
             ids, starts, offsets = codec.encode(part.column("text"))
             offsets = pa.array(offsets, pa.int32())
             lists = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (ids, starts)]

@@ -9,12 +9,12 @@ the test strings with those last two words are compared word by word.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haveli.llm.arrays import Words, byte_set, slices, split_words, word_hashes
@@ -120,35 +120,74 @@ def occurrences(words: Words, patterns: Patterns, at_once: int = 1 << 20) -> Ite
             ends, low, high, total = ends[k:], low[k:], high[k:], total[k:] - total[k - 1]
 
 
-def _scan(shared):
-    """Add the occurrences of a block of items to what earlier blocks have found."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = shared.value
-        for part in slices(batches, "text"):
-            words = split_words(part.column("text"), NO_WORD, lower=True)
-            depth = np.zeros(len(words.start) + 1, np.int64)
-            pairs = [np.zeros((0, 2), np.int64)]
-            text_of = np.repeat(np.arange(part.num_rows), np.diff(words.first))
-            for item, first, end in occurrences(words, patterns):
-                np.add.at(depth, first, 1)
-                np.add.at(depth, end, -1)
-                pairs.append(np.unique(np.stack([text_of[first], item], axis=1), axis=0))
-            spans, items = part.column("spans").to_pylist(), part.column("items").to_pylist()
-            for row, item in np.unique(np.concatenate(pairs), axis=0).tolist():
-                items[row].append(patterns.items[item])
-            hit = np.concatenate([[0], np.cumsum(depth)[:-1] > 0, [0]]).astype(np.int8)
-            texts = np.flatnonzero(np.add.reduceat(np.append(hit[1:-1], 0), words.first[:-1]) * (np.diff(words.first) > 0))
-            for row in texts.tolist():
-                a, b = words.first[row], words.first[row + 1]
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], hit[a + 1 : b + 1], [0]]))).tolist()
-                spans[row] += [{"first": x, "end": y} for x, y in zip(edges[::2], edges[1::2])]
-            span = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
-            columns = [part.column("id"), part.column("text"), pa.array(np.diff(words.first))]
-            columns += [pa.array(spans, span), pa.array(items, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "text", "n_words", "spans", "items"])
-
-    return run
+_FOUND = "n_words long, spans array<struct<first: long, end: long>>, items array<string>"
+
+
+def _search(texts: pa.Array, patterns: Patterns) -> pa.Array:
+    """Each text's number of words, the ranges of words that lie in occurrences, and the items concerned."""
+    words = split_words(texts, NO_WORD, lower=True)
+    depth = np.zeros(len(words.start) + 1, np.int64)
+    pairs = [np.zeros((0, 2), np.int64)]
+    text_of = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    for item, first, end in occurrences(words, patterns):
+        np.add.at(depth, first, 1)
+        np.add.at(depth, end, -1)
+        pairs.append(np.unique(np.stack([text_of[first], item], axis=1), axis=0))
+    spans: list[list] = [[] for _ in range(len(texts))]
+    items: list[list] = [[] for _ in range(len(texts))]
+    for row, item in np.unique(np.concatenate(pairs), axis=0).tolist():
+        items[row].append(patterns.items[item])
+    hit = np.cumsum(depth)[:-1] > 0
+    for row in np.unique(text_of[hit]).tolist():
+        a, b = words.first[row], words.first[row + 1]
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], hit[a:b].astype(np.int8), [0]]))).tolist()
+        spans[row] = [{"first": x, "end": y} for x, y in zip(edges[::2], edges[1::2])]
+    span = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+    columns = [pa.array(np.diff(words.first)), pa.array(spans, span), pa.array(items, pa.list_(pa.string()))]
+    return pa.StructArray.from_arrays(columns, ["n_words", "spans", "items"])
+
+
+def benchmark_searches(
+    benchmark: DataFrame,
+    item_column: str = "item_id",
+    item_text: str = "text",
+    window: int = 10,
+    block_bytes: int = 16 << 20,
+) -> list[Callable[[Column], Column]]:
+    """Functions from a text column to (n_words, spans, items), one for each block of about ``block_bytes`` of items.
+
+    Each block's test strings are sent to all executors.
+    """
+    context = benchmark.sparkSession.sparkContext
+    items = benchmark.select(F.col(item_column).cast("string").alias("id"), F.col(item_text).alias("text")).distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // block_bytes) or 1
+
+    def search(n: int) -> Callable[[Column], Column]:
+        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == n).collect()
+        shared = context.broadcast(compile_patterns([(r.id, r.text) for r in block], window))
+
+        def found(texts: pa.Array) -> pa.Array:
+            parts = slices([pa.record_batch([texts], ["text"])], "text")
+            return pa.concat_arrays([_search(part.column("text"), shared.value) for part in parts])
+
+        # Not "deterministic", so that Spark doesn't search again for each field that is used.
+        return F.arrow_udf(found, _FOUND).asNondeterministic()
+
+    return [search(n) for n in range(blocks)]
+
+
+def hit_words(spans: Column) -> Column:
+    """How many words lie in any of the (first, end) ranges."""
+    return F.aggregate(
+        F.array_sort(spans),
+        F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
+        lambda s, x: F.struct(
+            (s["n"] + F.greatest(F.lit(0), x["end"] - F.greatest(x["first"], s["end"]))).alias("n"),
+            F.greatest(s["end"], x["end"]).alias("end"),
+        ),
+        lambda s: s["n"],
+    )
 
 
 def find_benchmark(
@@ -169,36 +208,20 @@ def find_benchmark(
     ``first`` up to ``end``), ``items`` the distinct ids, as strings and
     sorted, of the items found. A null or empty text has no words. An item
     without an id still marks words but isn't named.
-
-    Test strings are sent to all executors. Items of over ``block_bytes``
-    in all are taken in blocks of about that size, one scan for each.
     """
-    spark = documents.sparkSession
-    items = benchmark.select(F.col(item_column).cast("string").alias("id"), F.col(item_text).alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // block_bytes) or 1
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, text string, n_words long, spans array<struct<first: long, end: long>>, items array<string>"
-    rows = rows.selectExpr("*", "0L n_words", "cast(array() AS array<struct<first: long, end: long>>) spans")
-    rows = rows.withColumn("items", F.array().cast("array<string>"))
-    for n in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == n).collect()
-        patterns = compile_patterns([(r.id, r.text) for r in block], window)
-        rows = rows.mapInArrow(_scan(spark.sparkContext.broadcast(patterns)), schema)
-    inside = F.aggregate(
-        F.array_sort("spans"),
-        F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
-        lambda s, x: F.struct(
-            (s["n"] + F.greatest(F.lit(0), x["end"] - F.greatest(x["first"], s["end"]))).alias("n"),
-            F.greatest(s["end"], x["end"]).alias("end"),
-        ),
-        lambda s: s["n"],
+    searches = benchmark_searches(benchmark, item_column, item_text, window, block_bytes)
+    blocks = [f"block{n}" for n in range(len(searches))]
+    found = [search(F.col(text)).alias(name) for search, name in zip(searches, blocks)]
+    rows = documents.select(F.col(id_column).alias("id"), *found)
+    rows = rows.select(
+        "id",
+        F.col("block0.n_words").alias("n_words"),
+        *[F.flatten(F.array(*[f"{b}.{c}" for b in blocks])).alias(c) for c in ("spans", "items")],
     )
     return rows.select(
         F.col("id").alias(id_column),
         "n_words",
-        inside.alias("n_hit"),
+        hit_words(F.col("spans")).alias("n_hit"),
         F.array_sort(F.array_distinct(F.array_compact("items"))).alias("items"),
         "spans",
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard as zstd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haveli.llm.arrays import slices
@@ -160,17 +160,22 @@ def train(
     return model
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, score) for every row: the probability that the whole text is toxic. A null text counts as empty."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def toxicity_score(model: ToxicityModel, spark: SparkSession) -> Callable[[Column], Column]:
+    """A function from a text column to the probability that the whole text is toxic; a null text counts as empty."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for part in slices(batches, "text", 2 << 20):
+    def score(texts: pa.Array) -> pa.Array:
+        known, scores = shared.value, [np.zeros(0)]
+        for part in slices([pa.record_batch([texts], ["text"])], "text"):
             x = features(part.column("text").to_pylist(), known.toxic, known.ordinary, known.window)
-            score = 1 / (1 + np.exp(-np.clip(x @ known.weights, -30, 30)))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(score)], ["id", "score"])
+            scores.append(1 / (1 + np.exp(-np.clip(x @ known.weights, -30, 30))))
+        return pa.array(np.concatenate(scores))
+
+    # Not "deterministic", so that Spark doesn't score again for each use.
+    return F.arrow_udf(score, "double").asNondeterministic()
 
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, score) for every row: the probability that the whole text is toxic. A null text counts as empty."""
+    score = toxicity_score(model, documents.sparkSession)
+    return documents.select(F.col(id_column), score(F.col(text)).alias("score"))

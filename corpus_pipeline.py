@@ -10,23 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haveli.llm.decontamination import find_benchmark
+from haveli.llm.decontamination import benchmark_searches
 from haveli.llm.jobs import toxicity_model
 from haveli.llm.packing import pack
 from haveli.llm.secret_scan import redact, starter_findings, train
 from haveli.llm.simhash import near_duplicates
-from haveli.llm.toxicity import score_toxicity
+from haveli.llm.toxicity import toxicity_score
 from haveli.sources.scratch import Scratch
 
 
-def _carried(docs: DataFrame) -> DataFrame:
-    """Whole rows in place of their ids, so that a row-wise operator hands them on and no join is needed."""
-    return docs.select(F.struct("*").alias("row"), "text")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are likelier ordinary than toxic."""
-    return score_toxicity(_carried(docs), toxicity_model(spark, sf_dir), "row").where("score < 0.5").select("row.*")
+    """Documents that are likelier ordinary than toxic. A null text is judged like an empty one."""
+    return docs.where(toxicity_score(toxicity_model(spark, sf_dir), spark)(F.col("text")) < 0.5)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,19 +37,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any benchmark passage."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return find_benchmark(_carried(docs), benchmark, "row").where("n_hit = 0").select("row.*")
+    """Documents without any benchmark passage. A null or empty text has none and stays."""
+    found = [search(F.col("text")) for search in benchmark_searches(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))]
+    return docs.where(F.size(F.flatten(F.array(*[f["spans"] for f in found]))) == 0)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets replaced by a mark."""
+    """All documents, with secrets replaced by a mark. A null text stays null."""
     clean = redact(docs, train(starter_findings(spark)), path="source")
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of training sequences of at most 4096 tokens."""
+    """Pieces of training sequences of at most 4096 tokens. A null text is an end token alone."""
     return pack(docs)
 
 

@@ -9,8 +9,9 @@ def _col(c) -> Column:
 
 
 def truncated_mean(c) -> Column:
-    """Mean of the non-NULL values truncated toward zero to a long."""
-    return F.avg(_col(c)).cast("long")
+    """Mean of the non-NULL whole numbers truncated toward zero to a long, exact however large their sum."""
+    total = F.sum(_col(c).cast("decimal(20,0)"))
+    return F.call_function("div", total, F.nullif(F.count(_col(c)), F.lit(0)))
 
 
 def percent_change(current, previous) -> Column:

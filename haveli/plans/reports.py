@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haveli.operators import analyses, approx, changes, cleaning, duplicates, feeds, geo, market, modeling, quality
+from haveli.operators import (
+    analyses,
+    approx,
+    changes,
+    cleaning,
+    comparables,
+    duplicates,
+    feeds,
+    geo,
+    market,
+    modeling,
+    movement,
+    quality,
+)
 from haveli.operators.cleaning import clean_suburb_names as _clean_suburb_names
 from haveli.operators.cleaning import drop_incomplete_rows as _drop_incomplete_rows
 from haveli.sources.results import default_store
@@ -512,3 +525,29 @@ def size_band_unit_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean unit price per city and floor-area band."""
     t = SourceTables(spark, source_dir)
     return market.size_band_unit_price(t.listings, t.localities)
+
+
+# Comparisons between properties, and movement of the market.
+
+
+def comparable_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every priced property against the median unit price of its nearest comparable properties."""
+    return comparables.comparable_valuation(SourceTables(spark, source_dir).listings)
+
+
+def repeat_listing_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price level per city and month from properties listed again, whatever mix of properties is listed."""
+    t = SourceTables(spark, source_dir)
+    return movement.repeat_listing_price_index(t.listings, t.localities)
+
+
+def market_supply_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Properties that entered, left and were on the market per city and month."""
+    t = SourceTables(spark, source_dir)
+    return movement.market_supply_by_month(t.listing_changes, t.listings, t.localities)
+
+
+def current_listings(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Properties now on the market from scrapes and change feed together, stored as ``current_listings``."""
+    t = SourceTables(spark, source_dir)
+    return _stored(store, "current_listings", movement.listings_on_market(t.listings, t.listing_changes))

@@ -54,27 +54,17 @@ def stream_listing_ingest(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    late_rows_allowed: str = LATE_ROWS_ALLOWED,
 ) -> StreamingQuery:
     """Append scraped listings to ``output_dir``, dropping re-scraped repeats.
 
     A repeat has the same (``property_id``, ``listed_at``) as an earlier
-    row. Keys stay in checkpointed state for ``late_rows_allowed`` of
-    arrival time, then expire, so state stays bounded. Retention is keyed
-    to arrival rather than to ``listed_at`` so that no row is ever
-    dropped for being late: an event-time watermark would discard rows
-    scraped long before the newest one, and an ingest job must not lose
-    rows. A repeat arriving within the retention window of its first copy
-    is always caught; for a feed whose rows arrive at most days late,
-    that covers repeats at least ``late_rows_allowed`` behind the newest
-    scrape time.
+    row. The keys of all rows stay in checkpointed state, so a repeat is
+    caught however long after the first copy it arrives, and no row is
+    dropped for being late. State grows by one key for each distinct
+    listing; keep it off the heap with the RocksDB provider.
     """
     rows = read_stream(spark, source, LISTINGS, max_files_per_trigger)
-    deduped = (
-        rows.withColumn("_arrived_at", F.current_timestamp())
-        .withWatermark("_arrived_at", late_rows_allowed)
-        .dropDuplicatesWithinWatermark(["property_id", "listed_at"])
-    )
+    deduped = rows.dropDuplicates(["property_id", "listed_at"])
     writer = deduped.select(*LISTING_COLUMNS).writeStream.format("parquet").option("path", output_dir).outputMode("append")
     return _start(writer, checkpoint_dir, trigger)
 

@@ -5,35 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haveli.functions.geo import EARTH_RADIUS_KM, haversine_km
+from haveli.functions.geo import haversine_km
 from haveli.operators.cleaning import latest_listing_per_property
+from haveli.operators.geo import cubes_around, in_metres, on_globe
 from haveli.sources.scratch import Scratch
 
 KIND = ["property_type", "number_of_bhk"]
 
 
-def _on_map(df: DataFrame) -> DataFrame:
-    """Rows with a position on the globe that isn't the 0/0 placeholder."""
-    lat, lon = F.col("latitude"), F.col("longitude")
-    return df.where(lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0)))
-
-
-def _in_metres() -> list[F.Column]:
-    """The point's place in space, in metres from the earth's centre."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    metres = EARTH_RADIUS_KM * 1000
-    return [metres * F.cos(lat) * F.cos(lon), metres * F.cos(lat) * F.sin(lon), metres * F.sin(lat)]
-
-
-def _cells(radius: float, reach: float) -> F.Column:
-    """Cubes of edge 2 x ``radius`` that hold any point within ``reach`` of this one along each axis."""
-    axes = [F.array_distinct(F.array(*[F.floor((x + d) / (2 * radius)) for d in (-reach, reach)])) for x in _in_metres()]
-    x, y, z = axes
-    return F.flatten(
-        F.transform(x, lambda a: F.flatten(F.transform(y, lambda b: F.transform(z, lambda c: F.array(a, b, c)))))
-    )
-
-
 def nearest_comparables(
     properties: DataFrame, count: int = 10, within_m: int = 5000, steps: int = 4, shrink: int = 4
 ) -> DataFrame:
@@ -54,7 +33,7 @@ def nearest_comparables(
         F.col("latitude").alias("other_lat"),
         F.col("longitude").alias("other_lon"),
         *[F.col(c).alias(f"other_{c}") for c in KIND],
-        F.array(*_in_metres()).alias("place"),
+        F.array(*in_metres()).alias("place"),
     )
     offered = work.write("offered", offered)
     open_, found = properties.select("property_id", "latitude", "longitude", *KIND), None
@@ -62,7 +41,7 @@ def nearest_comparables(
     for step in range(steps - 1, -1, -1):
         radius = (within_m + 1) / shrink**step
         cell = F.transform("place", lambda x: F.floor(x / (2 * radius)))
-        around = open_.withColumn("cell", F.explode(_cells(radius, radius)))
+        around = open_.withColumn("cell", F.explode(cubes_around(radius)))
         same_kind = [around[c].eqNullSafe(F.col(f"other_{c}")) for c in KIND]
         pairs = around.join(offered.withColumn("other_cell", cell), [F.col("cell") == F.col("other_cell"), *same_kind])
         distance = F.round(haversine_km("latitude", "longitude", "other_lat", "other_lon") * 1000).cast("long")
@@ -88,7 +67,7 @@ def comparable_valuation(listings: DataFrame) -> DataFrame:
     away. ``gap_pct`` tells by how many percent the property's own unit
     price exceeds that median; without comparables both are NULL.
     """
-    latest = _on_map(latest_listing_per_property(listings)).where("price_per_unit_area > 0")
+    latest = on_globe(latest_listing_per_property(listings)).where("price_per_unit_area > 0")
     latest = latest.select("property_id", "price_per_unit_area", "latitude", "longitude", *KIND)
     latest = Scratch(listings.sparkSession, "comparables").write("properties", latest)
     medians = nearest_comparables(latest).groupBy("property_id").agg(

@@ -24,7 +24,10 @@ from haveli.operators import (
     market,
     modeling,
     movement,
+    names,
     quality,
+    search,
+    zones,
 )
 from haveli.operators.cleaning import clean_suburb_names as _clean_suburb_names
 from haveli.operators.cleaning import drop_incomplete_rows as _drop_incomplete_rows
@@ -551,3 +554,24 @@ def current_listings(spark: SparkSession, source_dir: str, store=None) -> DataFr
     """Properties now on the market from scrapes and change feed together, stored as ``current_listings``."""
     t = SourceTables(spark, source_dir)
     return _stored(store, "current_listings", movement.listings_on_market(t.listings, t.listing_changes))
+
+
+def resolve_locality_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every locality with the agreed spelling of its name, so that misspelt names don't split reports."""
+    t = SourceTables(spark, source_dir)
+    return names.resolve_locality_names(t.localities, t.listings)
+
+
+EXAMPLE_SEARCHES = ["lake view near metro station", "vastu compliant house with garden", "luxury penthouse with gym and pool"]
+
+
+def search_listings(spark: SparkSession, source_dir: str, searches: list[str] | None = None, store=None) -> DataFrame:
+    """The most relevant properties for free-text searches, from a search index stored anew."""
+    store = store if store is not None else default_store(spark)
+    search.write_search_index(SourceTables(spark, source_dir).listings, store)
+    return search.search_listings(spark, searches or EXAMPLE_SEARCHES, store)
+
+
+def dense_market_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Properties in zones of any shape where listings lie close together, with each zone's size and unit price."""
+    return zones.dense_market_zones(SourceTables(spark, source_dir).listings)

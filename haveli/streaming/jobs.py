@@ -69,6 +69,53 @@ def stream_listing_ingest(
     return _start(writer, checkpoint_dir, trigger)
 
 
+def stream_price_cuts(
+    spark: SparkSession,
+    listings_source: str,
+    changes_source: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    within_days: int = 30,
+) -> StreamingQuery:
+    """Append every change that puts a property below its scraped price within ``within_days`` of the scrape.
+
+    Both feeds are streams, and either side of a match may arrive first and
+    any length of time before the other. So the keys and prices of all
+    rows stay in checkpointed state: no match is lost, and copies
+    of a row don't repeat it. Keep state off the heap with the RocksDB
+    provider.
+    """
+    scrapes = read_stream(spark, listings_source, LISTINGS, max_files_per_trigger).where("price > 0")
+    scrapes = scrapes.select(F.col("property_id").alias("scraped_id"), "listed_at", F.col("price").alias("listed_price"))
+    changes = read_stream(spark, changes_source, LISTING_CHANGES, max_files_per_trigger)
+    changes = changes.where("op <> 'delete' AND price > 0").select(
+        "property_id", "change_id", "changed_at", F.col("price").alias("new_price")
+    )
+    soon = F.col("changed_at") <= F.col("listed_at") + F.expr(f"INTERVAL {24 * within_days} HOURS")
+    matches = scrapes.dropDuplicates(["scraped_id", "listed_at"]).join(
+        changes.dropDuplicates(["change_id"]),
+        (F.col("scraped_id") == F.col("property_id"))
+        & (F.col("changed_at") > F.col("listed_at")) & soon & (F.col("new_price") < F.col("listed_price")),
+    )
+    cut = (F.col("listed_price") - F.col("new_price")) / F.col("listed_price") * 100
+    rows = matches.select(
+        "property_id", "listed_at", "change_id", "changed_at", "listed_price", "new_price", cut.alias("cut_pct")
+    )
+    writer = rows.writeStream.format("parquet").option("path", output_dir).outputMode("append")
+    return _start(writer, checkpoint_dir, trigger)
+
+
+PRICE_CUTS_SQL = """
+SELECT DISTINCT l.property_id, l.listed_at, c.change_id, c.changed_at, l.price AS listed_price, c.price AS new_price,
+       (l.price - c.price) / l.price * 100 AS cut_pct
+FROM listings l JOIN listing_changes c ON l.property_id = c.property_id AND c.changed_at > l.listed_at
+ AND c.changed_at <= l.listed_at + INTERVAL 720 HOURS AND c.price < l.price
+WHERE c.op <> 'delete' AND c.price > 0 AND l.price > 0
+"""
+
+
 def stream_demand_bands(
     spark: SparkSession,
     source: str,

@@ -27,23 +27,25 @@ def nearest_comparables(
     """
     work = Scratch(properties.sparkSession, "comparables")
     spot = Window.partitionBy(*KIND, "latitude", "longitude").orderBy("property_id")
+    kind = F.to_json(F.struct(*KIND))  # leaves out NULLs, so they are equal to each other alone
+    properties = properties.withColumn("kind", kind)
     offered = properties.withColumn("n", F.row_number().over(spot)).where(F.col("n") <= count + 1).select(
         F.col("property_id").alias("other_id"),
         F.col("price_per_unit_area").alias("other_price"),
         F.col("latitude").alias("other_lat"),
         F.col("longitude").alias("other_lon"),
-        *[F.col(c).alias(f"other_{c}") for c in KIND],
+        F.col("kind").alias("other_kind"),
         F.array(*in_metres()).alias("place"),
     )
     offered = work.write("offered", offered)
-    open_, found = properties.select("property_id", "latitude", "longitude", *KIND), None
+    open_, found = properties.select("property_id", "latitude", "longitude", "kind"), None
     nearest = Window.partitionBy("property_id").orderBy("distance_m", "other_id")
     for step in range(steps - 1, -1, -1):
         radius = (within_m + 1) / shrink**step
-        cell = F.transform("place", lambda x: F.floor(x / (2 * radius)))
-        around = open_.withColumn("cell", F.explode(cubes_around(radius)))
-        same_kind = [around[c].eqNullSafe(F.col(f"other_{c}")) for c in KIND]
-        pairs = around.join(offered.withColumn("other_cell", cell), [F.col("cell") == F.col("other_cell"), *same_kind])
+        cube = F.transform("place", lambda x: F.floor(x / (2 * radius)))
+        around = open_.withColumn("cell", F.explode(cubes_around(radius))).withColumn("cell", F.xxhash64("cell", "kind"))
+        others = offered.withColumn("other_cell", F.xxhash64(cube, "other_kind"))
+        pairs = around.join(others, (F.col("cell") == F.col("other_cell")) & (F.col("kind") == F.col("other_kind")))
         distance = F.round(haversine_km("latitude", "longitude", "other_lat", "other_lon") * 1000).cast("long")
         pairs = pairs.where("property_id <> other_id").withColumn("distance_m", distance)
         # Whatever lies outside the cubes is farther away than this.

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from haveli.llm.html_extraction import extract_main_text, main_text, minimum_cut
+from haveli.llm.html_extraction import blocks_of, costs, extract_main_text, main_text, minimum_cut, train
 
 
 def test_minimum_cut_is_the_cheapest_labelling():
@@ -55,3 +55,28 @@ def test_table(spark):
     pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "pages.parquet"))
     assert extract_main_text(pages).count() == pages.count()
     assert extract_main_text(pages.limit(0)).count() == 0
+    assert len(train(pages)) == 6 and train(pages.limit(0)) == train(pages.where("html IS NULL"))
+
+
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ('<div class="content with-sidebar">', "</div>"),
+        ('<div class="layout-with-header">', "</div>"),
+        ('<div class="page-header-wrap">', "</div>"),
+        ('<form id="aspnet" action="/">', "</form>"),
+    ],
+)
+def test_what_wraps_an_article_does_not_condemn_it(before, after):
+    article = "<article><h1>Head</h1><h2 id='search'>One</h2><p>Text.</p><h2 id='advertising-costs'>Two</h2></article>"
+    comments = "<div id='comments'><article class='comment'><p>I agree with all of it, and at length.</p></article></div>"
+    page = f"<body>{before}<nav>Menu</nav>{article}<div class='sidebar'>More</div>{comments}{after}</body>"
+    assert main_text(page) == "Head\n\nOne\n\nText.\n\nTwo"
+
+
+def test_neighbours_change_what_a_block_is_called():
+    prose = "The river rose in spring and fell again before the summer came. " * 3
+    page = f"<body><div><p>{prose}</p><p>Why</p><p>{prose}</p></div><ul><li><a href='/'>Home</a><li><a href='/b'>Boats</a></ul></body>"
+    alone = [a > b for a, b in (costs(block, False) for block in blocks_of(page))]
+    assert alone == [True, False, True, False, False]
+    assert main_text(page).split("\n\n") == [prose.strip(), "Why", prose.strip()]

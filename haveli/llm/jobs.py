@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from haveli.llm.byte_bpe import decode_tokens, encode_texts
 from haveli.llm.decontamination import find_benchmark
 from haveli.llm.html_extraction import extract_main_text
+from haveli.llm.html_extraction import train as train_pages
 from haveli.llm.language_id import identify
 from haveli.llm.language_id import train as train_languages
 from haveli.llm.packing import pack
-from haveli.llm.secret_scan import scan, starter_findings
+from haveli.llm.secret_scan import known_words, scan, starter_findings
 from haveli.llm.secret_scan import train as train_secrets
 from haveli.llm.simhash import near_duplicates
 from haveli.llm.substring_dedup import remove_repeats
@@ -95,7 +96,7 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each page's article text."""
     pages = _table(spark, source_dir, "pages")
-    found = extract_main_text(pages.withColumn("page", F.struct("page_id", "url")), "page")
+    found = extract_main_text(pages.withColumn("page", F.struct("page_id", "url")), "page", weights=train_pages(pages))
     return found.select("page.*", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
@@ -112,7 +113,8 @@ def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each finding in a document, judged; the values themselves only as digests."""
-    found = scan(_table(spark, source_dir, "documents"), train_secrets(starter_findings(spark)))
+    documents = _table(spark, source_dir, "documents")
+    found = scan(documents, train_secrets(starter_findings(spark), known_words(documents)))
     return found.select(
         "document.doc_id", "name", F.sha2("value", 256).alias("value_sha256"), "probability", "secret"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haveli.llm.decontamination import benchmark_searches
 from haveli.llm.jobs import toxicity_model
 from haveli.llm.packing import pack
-from haveli.llm.secret_scan import redact, starter_findings, train
+from haveli.llm.secret_scan import known_words, redact, starter_findings, train
 from haveli.llm.simhash import near_duplicates
 from haveli.llm.toxicity import toxicity_score
 from haveli.sources.scratch import Scratch
@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark. A null text stays null."""
-    clean = redact(docs, train(starter_findings(spark)), path="source")
+    clean = redact(docs, train(starter_findings(spark), known_words(docs)), path="source")
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -18,10 +18,12 @@ from haveli.operators import (
     changes,
     cleaning,
     comparables,
+    drivers,
     duplicates,
     feeds,
     geo,
     market,
+    mart,
     modeling,
     movement,
     names,
@@ -575,3 +577,30 @@ def search_listings(spark: SparkSession, source_dir: str, searches: list[str] |
 def dense_market_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Properties in zones of any shape where listings lie close together, with each zone's size and unit price."""
     return zones.dense_market_zones(SourceTables(spark, source_dir).listings)
+
+
+# Prepared listing tables, and checks between sources.
+
+
+def listing_mart(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Each scrape with all dimensions and parsed numbers, stored as ``listing_mart`` so that analyses need no joins."""
+    t = SourceTables(spark, source_dir)
+    return _stored(store, "listing_mart", mart.listing_mart(t.listings, t.localities, t.suburbs, t.builders))
+
+
+def repair_listings(spark: SparkSession, source_dir: str, store=None) -> DataFrame:
+    """Listings with missing prices, positions and localities filled, stored as ``repaired_listings``."""
+    t = SourceTables(spark, source_dir)
+    return _stored(store, "repaired_listings", mart.repair_listings(t.listings, t.localities))
+
+
+def audit_feed_against_scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the change feed agrees with each scrape, to find faults before the two are merged."""
+    t = SourceTables(spark, source_dir)
+    return mart.audit_feed_against_scrapes(t.listings, t.listing_changes)
+
+
+def unit_price_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each attribute and each kilometre of distance changes the unit price, all else equal."""
+    t = SourceTables(spark, source_dir)
+    return drivers.unit_price_drivers(t.listings, t.localities)

@@ -38,12 +38,13 @@ def run_incremental_investment(
 ) -> None:
     """One scheduled run: add every listing file not yet processed, then stop."""
     rows = read_stream(spark, source, LISTINGS, max_files_per_trigger)
+    table = versioned.VersionWriter(totals_dir)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         increments = investment_by_city(batch, localities)
         base = versioned.read_latest(spark_, totals_dir, before=batch_id)
-        versioned.write_version(add_to_totals(base, increments), totals_dir, batch_id)
+        table.write(add_to_totals(base, increments), batch_id)
 
     query = (
         rows.writeStream.foreachBatch(add)

@@ -140,13 +140,6 @@ def read_appended(spark: SparkSession, output_dir: str, schema=None) -> DataFram
 # Running aggregates (checkpointed state, current totals published per batch).
 
 
-def _publish_complete(output_dir: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(batch, output_dir, batch_id)
-
-    return publish
-
-
 def stream_investment_by_city(
     spark: SparkSession,
     source: str,
@@ -167,7 +160,7 @@ def stream_investment_by_city(
         localities.select("locality_id", "city_name"), "locality_id"
     )
     totals = joined.groupBy(age_bucket("posted_on").alias("year"), "city_name").agg(F.sum("price").alias("investment"))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_publish_complete(output_dir))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(versioned.VersionWriter(output_dir).write)
     return _start(writer, checkpoint_dir, trigger)
 
 
@@ -194,9 +187,11 @@ def stream_builder_profiles(
         truncated_mean("price").alias("average_price_charged"),
     )
 
+    table = versioned.VersionWriter(output_dir)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn("builder_status", builder_tier("no_of_properties_designed", "builder_rating"))
-        versioned.write_version(out, output_dir, batch_id)
+        table.write(out, batch_id)
 
     writer = profiles.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint_dir, trigger)
@@ -222,6 +217,7 @@ def stream_daily_new_listings(
     """
     rows = read_stream(spark, source, LISTINGS, max_files_per_trigger).withWatermark("listed_at", late_rows_allowed)
     cities = localities.select("locality_id", "city_name")
+    table = versioned.VersionWriter(output_dir)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         joined = batch.select("locality_id", utc_date("listed_at").alias("day")).join(cities, "locality_id")
@@ -230,7 +226,7 @@ def stream_daily_new_listings(
         if base is not None:
             both = base.unionByName(counts)
             counts = both.groupBy("day", "city_name").agg(F.sum("listing_rows").alias("listing_rows"))
-        versioned.write_version(counts, output_dir, batch_id)
+        table.write(counts, batch_id)
 
     return _start(rows.writeStream.foreachBatch(add), checkpoint_dir, trigger)
 
@@ -259,15 +255,20 @@ def stream_listing_changes(
     they are merged into one table, and readers merge what came since.
     The latest (``changed_at``, ``change_id``) per property wins and
     deletes are kept as tombstones, so a late older change, a redelivery
-    or a replayed batch leaves the state unchanged.
+    or a replayed batch leaves the state unchanged. Batches are deleted once
+    two merged tables hold them.
     """
     feed = read_stream(spark, source, LISTING_CHANGES, max_files_per_trigger)
+    stored = versioned.VersionWriter(f"{state_dir}/changes", keep=None)
+    tables = versioned.VersionWriter(f"{state_dir}/merged", keep=2)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(merge_into_state(None, batch).select(*STATE_COLUMNS), f"{state_dir}/changes", batch_id)
-        _, since = _state_versions(batch.sparkSession, state_dir, before=batch_id)
+        stored.write(merge_into_state(None, batch).select(*STATE_COLUMNS), batch_id)
+        merged, since = _state_versions(batch.sparkSession, state_dir, before=batch_id)
         if len(since) >= merge_every:
-            versioned.write_version(_read_state(batch.sparkSession, state_dir, before=batch_id), f"{state_dir}/merged", batch_id)
+            tables.write(_read_state(batch.sparkSession, state_dir, before=batch_id), batch_id)
+            if merged is not None:
+                stored.drop_up_to(batch.sparkSession, merged)
 
     writer = feed.writeStream.foreachBatch(merge)
     return _start(writer, checkpoint_dir, trigger)
@@ -276,8 +277,7 @@ def stream_listing_changes(
 def _state_versions(spark: SparkSession, state_dir: str, before: int | None = None) -> tuple[int | None, list[int]]:
     """The newest merged version, if any, and the batches stored since."""
     merged = versioned.latest_version(spark, f"{state_dir}/merged", before)
-    stored = versioned.complete_versions(spark, f"{state_dir}/changes")
-    return merged, [v for v in stored if merged is None or v > merged]
+    return merged, versioned.complete_versions(spark, f"{state_dir}/changes", above=-1 if merged is None else merged)
 
 
 def _read_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:

@@ -285,7 +285,7 @@ def train(pages: DataFrame, page: str = "html", most_pages: int = 2_000) -> tupl
     """Weights for :func:`costs` from pages whose elements name an article and what is beside it.
 
     Of more than ``most_pages`` with an article, the first in hash order
-    are used. Without blocks of both kinds the result is PLAIN_WEIGHTS.
+    are used, copies once. Without blocks of both kinds the result is PLAIN_WEIGHTS.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,7 +296,9 @@ def train(pages: DataFrame, page: str = "html", most_pages: int = 2_000) -> tupl
             yield pa.RecordBatch.from_arrays(rows, ["label", "looks"])
 
     marked = pages.select(F.col(page).alias("page")).where(F.col("page").rlike("(?i)<(article|main)\\b"))
-    marked = marked.orderBy(F.xxhash64("page")).limit(most_pages).repartition(16)
+    marked = marked.withColumn("hash", F.xxhash64("page"))
+    first = marked.select("hash").distinct().orderBy("hash").limit(most_pages)
+    marked = marked.join(F.broadcast(first), "hash", "left_semi").dropDuplicates(["hash"])
     blocks = Scratch(pages.sparkSession, "page-blocks").write("marked", marked.mapInArrow(run, "label double, looks array<double>"))
     if blocks.select("label").distinct().count() < 2:
         return PLAIN_WEIGHTS

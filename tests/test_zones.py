@@ -1,5 +1,6 @@
 """Dense zones against a plain version that compares all pairs."""
 
+import math
 import random
 
 import numpy as np
@@ -8,6 +9,7 @@ from support import sf_dir
 from test_hand_cases import listings_df, values
 
 from haveli.operators import zones
+from haveli.operators.geo import cell, cells_around
 from haveli.plans import reports
 
 
@@ -61,3 +63,34 @@ def test_stored_tables(spark, data):
     points = values(latest.na.fill(-1, ["price_per_unit_area"]).na.fill(999.0), "property_id", "latitude", "longitude", "price_per_unit_area")
     points = [(i, a, b, None if price == -1 else price) for i, a, b, price in points]
     assert rounded(reports.dense_market_zones(spark, sf_dir(data))) == plain_zones(points)
+
+
+def test_dense_places_are_linked_without_a_closer_look(spark, monkeypatch):
+    """However many properties crowd there, one from each cube shows that the place is one zone."""
+    chance, steps = random.Random(5), []
+    rows = [
+        dict(property_id=i, latitude=12.9 + chance.uniform(0, 0.02), longitude=77.6 + chance.uniform(0, 0.02), price_per_unit_area=5)
+        for i in range(3000)
+    ]
+    write = zones.Scratch.write
+    monkeypatch.setattr(zones.Scratch, "write", lambda self, name, df: steps.append(name) or write(self, name, df))
+    found = zones.dense_market_zones(listings_df(spark, rows))
+    assert values(found, "zone_id", "zone_properties") == [(0, 3000)] * 3000
+    assert steps.count("judged") == 1
+
+
+@pytest.mark.parametrize("radius", [79.0, 5001.0, 400_000.0])
+def test_cells_around_hold_all_points_in_reach(spark, radius):
+    """Also beside the poles and where longitudes start again."""
+    chance, pairs = random.Random(6), []
+    for _ in range(3000):
+        lat = math.radians(chance.choice([chance.uniform(-90, 90), 90 - chance.uniform(0, 0.01), chance.uniform(-90, -85)]))
+        lon = math.radians(chance.choice([chance.uniform(-180, 180), 179.9999, -180.0]))
+        way, far = chance.uniform(0, 2 * math.pi), (radius - 0.5) / 6371000 * chance.choice([1, chance.random()])
+        to = math.asin(math.sin(lat) * math.cos(far) + math.cos(lat) * math.sin(far) * math.cos(way))
+        turn = math.atan2(math.sin(way) * math.sin(far) * math.cos(lat), math.cos(far) - math.sin(lat) * math.sin(to))
+        lon_to = (math.degrees(lon + turn) + 180) % 360 - 180
+        pairs.append((math.degrees(lat), math.degrees(lon), math.degrees(to), lon_to))
+    df = spark.createDataFrame(pairs, "latitude double, longitude double, lat double, lon double").withColumn("around", cells_around(radius))
+    df = df.select("around", df.lat.alias("latitude"), df.lon.alias("longitude")).withColumn("cell", cell(radius))
+    assert df.where("NOT array_contains(around, cell) OR size(around) > 4").count() == 0

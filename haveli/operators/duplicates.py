@@ -8,6 +8,10 @@ whose descriptions are nearly the same (MinHash LSH, then exact Jaccard).
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,32 +75,53 @@ def word_set_members(listings: DataFrame, min_words: int = 5) -> DataFrame:
     return rows.withColumn("set_id", F.unhex(F.md5(text)))
 
 
-def _minhash_bands(sets: DataFrame, bands: int, rows_per_band: int, seed: int) -> DataFrame:
-    """(locality_id, band, bucket, set_id) rows from a MinHash signature per word set.
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    return x ^ (x >> np.uint64(33))
+
+
+def _bands_of(bands: int, rows_per_band: int, seed: int):
+    """For batches of (key, locality, hashes of a set's words): a row with the set's sketch for each MinHash band."""
+    factors, shifts = np.random.default_rng(seed).integers(0, 1 << 64, (2, bands, rows_per_band), np.uint64)
+    factors |= np.uint64(1)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            hashes = batch.column("hashes")
+            starts = hashes.offsets.to_numpy()[:-1] - hashes.offsets[0].as_py()
+            words = hashes.flatten().to_numpy().view(np.uint64)
+            sketch = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), starts).view(np.int64)
+            kept = [batch.column("key"), pa.array(sketch), batch.column("n")]
+            place = batch.column("locality_id").to_numpy().view(np.uint64)
+            for band in range(bands):
+                bucket = _mixed(place + np.uint64(band))
+                for factor, shift in zip(factors[band], shifts[band]):
+                    bucket = _mixed(bucket ^ np.minimum.reduceat(words * factor + shift, starts))
+                yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), *kept], ["bucket", "key", "sketch", "n"])
+
+    return run
 
-    Words are exploded to rows and each of the ``bands × rows_per_band``
-    hash functions is a grouped ``min`` over a seeded xxhash64 of the word
-    hash. These aggregates are code-generated and combined map-side (the
-    words of a set sit in one partition), unlike per-element lambdas over
-    arrays.
+
+def _candidates(sets: DataFrame, threshold: float, bands: int, rows_per_band: int, seed: int) -> DataFrame:
+    """Pairs (key_a, key_b) of sets that share a MinHash band and may be similar enough.
+
+    A set's sketch has 64 bits, each telling whether an odd number of its
+    words fall there. Two sketches differ in no more bits than the sets do
+    in words, so most pairs that share a band by chance are dismissed at
+    once, and none that qualifies.
     """
-    words = sets.select("locality_id", "set_id", F.explode("words").alias("_w")).select(
-        "locality_id", "set_id", F.xxhash64("_w").alias("_h")
-    )
-    n = bands * rows_per_band
-    mins = words.groupBy("locality_id", "set_id").agg(
-        *[F.min(F.xxhash64(F.lit(seed + i), F.col("_h"))).alias(f"_m{i}") for i in range(n)]
-    )
-    band_cols = [
-        F.struct(
-            F.lit(b).alias("band"),
-            F.xxhash64(*[F.col(f"_m{b * rows_per_band + r}") for r in range(rows_per_band)]).alias("bucket"),
-        )
-        for b in range(bands)
-    ]
-    return mins.select("locality_id", "set_id", F.explode(F.array(*band_cols)).alias("b")).select(
-        "locality_id", "set_id", "b.band", "b.bucket"
-    )
+    hashes = F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")
+    rows = sets.select("key", "locality_id", F.size("words").alias("n"), hashes)
+    rows = rows.mapInArrow(_bands_of(bands, rows_per_band, seed), "bucket long, key long, sketch long, n int")
+    a, b = (rows.withColumnsRenamed({c: f"{c}_{side}" for c in ("key", "sketch", "n")}) for side in "ab")
+    most = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    # Bands have many times the rows of the sets, which the planner can't know: it might broadcast them.
+    pairs = a.join(b.hint("merge"), "bucket").where("key_a < key_b")
+    pairs = pairs.where(F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= most)
+    return pairs.where(F.abs(F.col("n_a") - F.col("n_b")) <= most).select("key_a", "key_b").distinct()
 
 
 def near_duplicate_listings(
@@ -123,27 +148,26 @@ def near_duplicate_listings(
     """
     work = Scratch(listings.sparkSession, "near-duplicates")
     members = work.write("members", word_set_members(listings, min_words))
-    sets = work.write("sets", members.select("locality_id", "set_id", "words").dropDuplicates(["set_id"]))
+    sets = members.select("locality_id", "set_id", "words").dropDuplicates(["set_id"])
+    sets = work.write("sets", sets.withColumn("key", F.xxhash64("set_id")))
     owners = work.write("owners", members.select("set_id", "property_id").distinct())
     work.drop("members")
-    buckets = _minhash_bands(sets, bands, rows_per_band, seed)
-    a = buckets.select("locality_id", "band", "bucket", F.col("set_id").alias("set_a"))
-    b = buckets.select("locality_id", "band", "bucket", F.col("set_id").alias("set_b"))
-    cand = a.join(b, ["locality_id", "band", "bucket"]).where(F.col("set_a") < F.col("set_b"))
-    cand = cand.select("set_a", "set_b").distinct()
-    sa = sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"))
-    sb = sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"))
-    inter = F.size(F.array_intersect("wa", "wb"))
-    jac = (inter / (F.size("wa") + F.size("wb") - inter)).cast("double")
+    # The candidates are few: once written, their size is known and the sets needn't be shuffled to meet them.
+    cand = work.write("candidates", _candidates(sets, threshold, bands, rows_per_band, seed))
+    sa, sb = (sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("key", "locality_id", "set_id", "words")]) for side in "ab")
+    inter = F.size(F.array_intersect("words_a", "words_b"))
+    jac = (inter / (F.size("words_a") + F.size("words_b") - inter)).cast("double")
     similar = (
-        cand.join(sa, "set_a")
-        .join(sb, "set_b")
-        .select("set_a", "set_b", jac.alias("jaccard"))
+        cand.join(sa, "key_a")
+        .join(sb, "key_b")
+        .where("locality_id_a = locality_id_b")
+        .select("set_id_a", "set_id_b", jac.alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )
-    owner_a = owners.select(F.col("set_id").alias("set_a"), F.col("property_id").alias("x"))
-    owner_b = owners.select(F.col("set_id").alias("set_b"), F.col("property_id").alias("y"))
-    across = similar.join(owner_a, "set_a").join(owner_b, "set_b").select("x", "y", "jaccard")
+    similar = work.write("similar", similar)
+    owner_a = owners.select(F.col("set_id").alias("set_id_a"), F.col("property_id").alias("x"))
+    owner_b = owners.select(F.col("set_id").alias("set_id_b"), F.col("property_id").alias("y"))
+    across = similar.join(owner_a, "set_id_a").join(owner_b, "set_id_b").select("x", "y", "jaccard")
     same_a = owners.select("set_id", F.col("property_id").alias("x"))
     same_b = owners.select("set_id", F.col("property_id").alias("y"))
     within = same_a.join(same_b, "set_id").where(F.col("x") < F.col("y")).select("x", "y", F.lit(1.0).alias("jaccard"))

@@ -1,6 +1,8 @@
 """Estimating, sampling, duplicate-finding and prediction queries against brute force."""
 
+import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +147,28 @@ def test_near_duplicates_precision_and_recall(spark):
     assert len(set(got) & set(exact)) >= 0.95 * len(exact)
 
 
+def test_unlike_texts_are_dismissed_before_their_words_are_compared(spark, monkeypatch):
+    """Texts of one locality made of the same few words often share a band by chance."""
+    from test_hand_cases import listings_df
+
+    from haveli.operators import duplicates
+
+    chance, written = random.Random(9), {}
+    texts = [chance.sample([f"word{w}" for w in range(40)], 12) for _ in range(1200)]
+    texts += [[*t[:11], "other"] if i % 2 else [*t, "more"] for i, t in enumerate(texts[:60])]
+    expected = {
+        (i, j): both / (len(a) + len(b) - both)
+        for (i, a), (j, b) in itertools.combinations(enumerate(map(set, texts)), 2)
+        if (both := len(a & b)) >= 0.8 * (len(a) + len(b) - both)
+    }
+    write = duplicates.Scratch.write
+    monkeypatch.setattr(duplicates.Scratch, "write", lambda self, name, df: written.setdefault(name, write(self, name, df)))
+    rows = [dict(property_id=i, locality_id=1, description=" ".join(t)) for i, t in enumerate(texts)]
+    found = {(r[0], r[1]): r[2] for r in duplicates.near_duplicate_listings(listings_df(spark, rows)).collect()}
+    assert len(found) >= 0.95 * len(expected) and found.items() <= expected.items()
+    assert written["candidates"].count() <= 2 * len(expected)
+
+
 def test_regression_beats_city_median(spark):
     source = sf_dir("sf0.01")
     out = reports.unit_price_regression(spark, source).toPandas()

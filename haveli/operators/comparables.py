@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haveli.functions.geo import haversine_km
 from haveli.operators.cleaning import latest_listing_per_property
-from haveli.operators.geo import cubes_around, in_metres, on_globe
+from haveli.operators.geo import cell, cells_around, on_globe
 from haveli.sources.scratch import Scratch
 
 KIND = ["property_type", "number_of_bhk"]
@@ -16,50 +16,58 @@ KIND = ["property_type", "number_of_bhk"]
 def nearest_comparables(
     properties: DataFrame, count: int = 10, within_m: int = 5000, steps: int = 4, shrink: int = 4
 ) -> DataFrame:
-    """(property_id, other_id, distance_m, other_price): the ``count`` nearest properties of the same kind.
+    """(property_id, comparable_count, comparable_unit_price): the median of the ``count`` nearest of the same kind.
 
-    Space is cut into cubes, and a property is compared with those in the
-    cubes around it: first in small cubes, which settles it where
-    properties lie dense, then, for those with too few neighbours there, in
-    larger ones. So work grows with the number of properties, even where
-    many crowd together. Of properties at one spot only the smallest ids
-    can be anyone's nearest, so only those are offered.
+    The globe is cut into cells, and each property is offered to all cells
+    that lie near it: first to small cells, which settles properties where
+    many of their kind lie dense, then, for those with too few neighbours
+    there, to larger ones. So work grows with the number of properties,
+    even where many crowd together, and all that a property is compared
+    with meets in its own cell. Of properties at one spot only the smallest
+    ids can be anyone's nearest, so only those are offered.
     """
     work = Scratch(properties.sparkSession, "comparables")
-    spot = Window.partitionBy(*KIND, "latitude", "longitude").orderBy("property_id")
-    kind = F.to_json(F.struct(*KIND))  # leaves out NULLs, so they are equal to each other alone
-    properties = properties.withColumn("kind", kind)
-    offered = properties.withColumn("n", F.row_number().over(spot)).where(F.col("n") <= count + 1).select(
-        F.col("property_id").alias("other_id"),
-        F.col("price_per_unit_area").alias("other_price"),
-        F.col("latitude").alias("other_lat"),
-        F.col("longitude").alias("other_lon"),
-        F.col("kind").alias("other_kind"),
-        F.array(*in_metres()).alias("place"),
-    )
+    kind = F.xxhash64(F.to_json(F.struct(*KIND)))  # JSON leaves out NULLs, so they are equal to each other alone
+    properties = properties.withColumn("kind", kind).drop(*KIND)
+    spot = Window.partitionBy("kind", "latitude", "longitude").orderBy("property_id")
+    offered = properties.withColumn("n", F.row_number().over(spot)).where(F.col("n") <= count + 1).drop("n")
     offered = work.write("offered", offered)
-    open_, found = properties.select("property_id", "latitude", "longitude", "kind"), None
-    nearest = Window.partitionBy("property_id").orderBy("distance_m", "other_id")
+    open_, found = properties.drop("price_per_unit_area"), None
+    place = ["cell", "kind"]
+    nearest = Window.partitionBy("property_id", *place).orderBy("distance_m", "other_id")
     for step in range(steps - 1, -1, -1):
         radius = (within_m + 1) / shrink**step
-        cube = F.transform("place", lambda x: F.floor(x / (2 * radius)))
-        around = open_.withColumn("cell", F.explode(cubes_around(radius))).withColumn("cell", F.xxhash64("cell", "kind"))
-        others = offered.withColumn("other_cell", F.xxhash64(cube, "other_kind"))
-        pairs = around.join(others, (F.col("cell") == F.col("other_cell")) & (F.col("kind") == F.col("other_kind")))
+        mine = open_.withColumn("cell", cell(radius))
+        cells = mine.select(*place).distinct()
+        if step:  # properties in emptier cells would hardly be settled, so they wait for larger ones
+            full = offered.groupBy(cell(radius).alias("cell"), "kind").agg(F.count("*").alias("n"))
+            cells = full.where(F.col("n") > count // 2).drop("n").join(cells, place, "left_semi")
+        cells = work.write("cells", cells)
+        others = offered.select(
+            F.explode(cells_around(radius)).alias("cell"),
+            "kind",
+            F.col("property_id").alias("other_id"),
+            F.col("price_per_unit_area").alias("other_price"),
+            F.col("latitude").alias("other_lat"),
+            F.col("longitude").alias("other_lon"),
+        )
+        # Merged, each property's pairs come out together, which makes ranking them cheap, and in their own cell's task.
+        others = others.join(cells, place, "left_semi").hint("merge")
+        pairs = mine.join(cells, place, "left_semi").join(others, place)
         distance = F.round(haversine_km("latitude", "longitude", "other_lat", "other_lon") * 1000).cast("long")
         pairs = pairs.where("property_id <> other_id").withColumn("distance_m", distance)
-        # Whatever lies outside the cubes is farther away than this.
-        limit = within_m if step == 0 else int(radius) - 1
-        pairs = pairs.where(F.col("distance_m") <= limit).withColumn("rank", F.row_number().over(nearest))
-        ranked = work.write("ranked", pairs.where(F.col("rank") <= count).select(
-            "property_id", "other_id", "distance_m", "other_price", "rank"
-        ))
+        # Whatever was not offered to the cell is farther away than this.
+        pairs = pairs.where(F.col("distance_m") <= (int(radius) - 1 if step else within_m))
+        medians = pairs.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count)
+        medians = medians.groupBy("property_id", *place).agg(
+            F.count("*").alias("comparable_count"), F.median("other_price").alias("comparable_unit_price")
+        )
+        settled = medians.drop(*place).where(F.col("comparable_count") >= (count if step else 1))
+        settled = work.write("settled", settled)
+        found = settled if found is None else found.unionByName(settled)
         if step:
-            settled = ranked.where(F.col("rank") == count).select("property_id")
             open_ = work.write("open", open_.join(settled, "property_id", "left_anti"))
-            ranked = ranked.join(settled, "property_id", "left_semi")
-        found = ranked if found is None else found.unionByName(ranked)
-    return found.drop("rank")
+    return found
 
 
 def comparable_valuation(listings: DataFrame) -> DataFrame:
@@ -69,14 +77,11 @@ def comparable_valuation(listings: DataFrame) -> DataFrame:
     away. ``gap_pct`` tells by how many percent the property's own unit
     price exceeds that median; without comparables both are NULL.
     """
-    latest = on_globe(latest_listing_per_property(listings)).where("price_per_unit_area > 0")
-    latest = latest.select("property_id", "price_per_unit_area", "latitude", "longitude", *KIND)
+    latest = latest_listing_per_property(listings, ["price_per_unit_area", "latitude", "longitude", *KIND])
+    latest = on_globe(latest).where("price_per_unit_area > 0")
     latest = Scratch(listings.sparkSession, "comparables").write("properties", latest)
-    medians = nearest_comparables(latest).groupBy("property_id").agg(
-        F.count("*").alias("comparable_count"), F.median("other_price").alias("comparable_unit_price")
-    )
     gap = (F.col("price_per_unit_area") - F.col("comparable_unit_price")) / F.col("comparable_unit_price") * 100
-    return latest.join(medians, "property_id", "left").select(
+    return latest.join(nearest_comparables(latest), "property_id", "left").select(
         "property_id",
         "price_per_unit_area",
         F.coalesce("comparable_count", F.lit(0)).cast("long").alias("comparable_count"),

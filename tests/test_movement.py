@@ -98,6 +98,25 @@ def test_crowded_comparables_equal_all_pairs(spark):
     assert values(found, "property_id", "comparable_count", "comparable_unit_price") == expected
 
 
+def test_comparables_are_ranked_where_they_meet(spark, monkeypatch):
+    """What is kept on the way is about a row for each property, not one for each of its comparables."""
+    chance, written = random.Random(4), []
+    rows = [
+        dict(property_id=i, latitude=12.9 + chance.uniform(0, 0.004), longitude=77.6 + chance.uniform(0, 0.004), price_per_unit_area=7)
+        for i in range(400)
+    ]
+    write = comparables.Scratch.write
+
+    def counted(self, name, df):
+        written.append((stored := write(self, name, df)).count())
+        return stored
+
+    monkeypatch.setattr(comparables.Scratch, "write", counted)
+    found = comparables.comparable_valuation(listings_df(spark, rows))
+    assert values(found, "comparable_count", "comparable_unit_price", "gap_pct") == [(10, 7.0, 0.0)] * 400
+    assert sum(written) < 6 * 400
+
+
 def test_mean_of_large_whole_numbers_is_exact(spark):
     rows = spark.createDataFrame([(1, 9007199254740993), (2, None), (3, 2**62), (3, 2**62 + 3), (4, -7), (4, -8)], "k int, v long")
     found = rows.groupBy("k").agg(truncated_mean("v").alias("m"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +72,10 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hilbert_key(((place + 1) / 2 * ((1 << _BITS) - 1)).astype(np.int64))
 
 
-_LETTER = byte_set(bytes(b for b in range(128) if chr(b).isalpha()))
-_MARK = byte_set(bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"))
+# 1 for ASCII letters, 2 for marks, 0 for all else.
+_KIND = np.zeros(256, np.uint8)
+_KIND[byte_set(bytes(b for b in range(128) if chr(b).isalpha()))] = 1
+_KIND[byte_set(bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"))] = 2
 
 
 def _apart(texts: pa.Array) -> pa.Array:
@@ -82,15 +86,12 @@ def _apart(texts: pa.Array) -> pa.Array:
     with ``<|``, would break: texts are left alone if one may be among them.
     """
     data, offsets = text_bytes(texts)
-    letter, mark = _LETTER[data], _MARK[data]
     if pc.any(pc.match_substring(texts, "<|")).as_py() or not len(data):
         return texts.fill_null("")
-    cut = np.zeros(len(data), np.int64)
-    cut[1:] = (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
-    shift = np.cumsum(cut)
-    out = np.full(len(data) + shift[-1], 32, np.uint8)
-    out[np.arange(len(data)) + shift] = ASCII_LOWER[data]
-    ends = (offsets + np.append(shift, shift[-1])[offsets]).astype(np.int32)
+    kind = _KIND[data]
+    cuts = np.flatnonzero((kind[:-1] ^ kind[1:]) == 3) + 1
+    out = np.insert(ASCII_LOWER[data], cuts, 32)
+    ends = (offsets + np.searchsorted(cuts, offsets, "right")).astype(np.int32)
     return pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(out))
 
 
@@ -113,13 +114,14 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Tokenize the words as one line; each token's place in it tells its word."""
-        sizes = np.array([len(w) + 1 for w in words])
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         line = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        places = np.fromiter((a for a, _ in line.offsets), np.int64, len(line.ids))
+        ids = np.array(line.ids, np.int32)
+        places = np.fromiter(map(itemgetter(0), line.offsets), np.int64, len(ids))
         ends = np.searchsorted(places, np.cumsum(sizes) - 1, "right")
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.start = np.concatenate([self.start, len(self.ids) + ends])
-        self.ids = np.concatenate([self.ids, np.array(line.ids, np.int32)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row and the n + 1 offsets of the texts; a null text is empty."""
@@ -130,13 +132,13 @@ class WordEncoder:
             return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
         if len(self.known) > self.most_words:
             self._forget()
-        numbers = list(map(self.known.get, different))
-        new = [w for w, n in zip(different, numbers) if n is None]
+        numbers = np.fromiter(map(self.known.get, different, repeat(-1)), np.int64, len(different))
+        unknown = np.flatnonzero(numbers < 0)
+        numbers[unknown] = len(self.known) + np.arange(len(unknown))  # as they are learned in this order
+        new = [different[i] for i in unknown.tolist()]
         for at in range(0, len(new), 10_000):
             self._learn(new[at : at + 10_000])
-        if new:
-            numbers = list(map(self.known.get, different))
-        number = np.array(numbers, np.int64)[words.indices.to_numpy()]
+        number = numbers[words.indices.to_numpy()]
         start = self.start[number]
         size = self.start[number + 1] - start
         before = np.concatenate([[0], np.cumsum(size)])
